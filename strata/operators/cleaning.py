@@ -108,13 +108,15 @@ def _reasons(checks: list[tuple[Column, str]]) -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for failed, reason in checks])))
 
 
-def split_clean(df: DataFrame, spec: CleaningSpec) -> tuple[DataFrame, DataFrame]:
+def split_clean(df: DataFrame, spec: CleaningSpec, materialize=None) -> tuple[DataFrame, DataFrame]:
     """Clean ``df`` by ``spec``; return ``(silver, rejected)``.
 
     ``rejected`` has the input columns, date columns as their original text,
     plus ``reasons``: ``null:<col>`` for each missing required value, or
     ``key:<col>`` for each key that fails its format after de-duplication.
-    Removed repeats are in neither frame.
+    Removed repeats are in neither frame. ``materialize`` (for example
+    ``lambda d: d.checkpoint()``) is applied to the de-duplicated rows that
+    both outputs share, so the de-duplication runs once when both are written.
     """
     required = list(spec.required) if spec.required is not None else list(df.columns)
     dates = date_columns(df) if spec.dates is None else [c for c in spec.dates if c in df.columns]
@@ -129,6 +131,8 @@ def split_clean(df: DataFrame, spec: CleaningSpec) -> tuple[DataFrame, DataFrame
     deduped = drop_duplicates(parsed, lineage=spec.lineage, carry=tuple(raw_names.values()))
     key_reasons = _reasons([(~full_match(c, p), f"key:{c}") for c, p in spec.keys])
     checked = deduped.withColumn("reasons", key_reasons)
+    if materialize is not None:
+        checked = materialize(checked)
 
     silver = checked.where(F.size("reasons") == 0).select(*df.columns)
     key_rejects = checked.where(F.size("reasons") > 0).select(
@@ -191,3 +195,16 @@ def clean_stores(df: DataFrame) -> DataFrame:
 
 def clean_calendar(df: DataFrame) -> DataFrame:
     return clean(df, CALENDAR)
+
+
+def changes_since(df: DataFrame, after: str, until: str | None = None, include_after: bool = False) -> DataFrame:
+    """Rows of loads in ``(after, until]`` by ``ctrl_timestamp``.
+
+    The lineage timestamp is fixed-width text that orders like time, so the
+    comparison pushes down to the Parquet scan as a string range.
+    """
+    ts = F.col("ctrl_timestamp")
+    cond = ts >= after if include_after else ts > after
+    if until is not None:
+        cond = cond & (ts <= until)
+    return df.where(cond)

@@ -108,3 +108,18 @@ def bronze_load_history(feed: DataFrame, late_days: int = 28) -> DataFrame:
         (F.col("rows") - F.col("_distinct")).cast("bigint").alias("repeated_rows"),
         "min_order_date", "max_order_date", F.col("late_rows").cast("bigint").alias("late_rows"),
     )
+
+
+def schema_drift(headers: DataFrame) -> DataFrame:
+    """Per landing file and header column: its position and whether it is new.
+
+    ``headers`` is ``(ctrl_filepath, ctrl_timestamp, header array<string>)``.
+    A column is first seen in a file when no file with an earlier load time
+    has it; files loaded at the same time are all first.
+    """
+    cols = headers.select("ctrl_filepath", "ctrl_timestamp", F.posexplode("header").alias("_pos", "column_name"))
+    first = cols.groupBy("column_name").agg(F.min("ctrl_timestamp").alias("_first"))
+    return cols.join(first, "column_name").select(
+        "ctrl_filepath", "ctrl_timestamp", "column_name", (F.col("_pos") + 1).cast("int").alias("position"),
+        (F.col("ctrl_timestamp") == F.col("_first")).alias("first_seen"),
+    )

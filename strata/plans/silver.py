@@ -72,3 +72,9 @@ def quarantine_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer rows that silver rejects, with their reasons."""
     return c.quarantine(read_table(spark, source_dir, "customer_feed"), c.CUSTOMERS)
+
+
+def changes_since_sales(spark: SparkSession, source_dir: str, after: str = "2024-06-01 00:00:00",
+                        until: str | None = "2024-09-30 23:59:59") -> DataFrame:
+    """Order rows of the loads after ``after`` up to and including ``until``."""
+    return c.changes_since(orders(spark, source_dir), after, until)
