@@ -13,19 +13,42 @@ def read_documents(spark: SparkSession, root: str, recorded_root: str | None = N
     """``(path, body)`` for every file below ``root`` at any depth, outside example folders.
 
     ``recorded_root`` replaces ``root`` in the reported paths (for a folder
-    mounted under another name). Each file is one row (``wholetext``);
-    configuration files are small.
+    mounted under another name). Each file is one row, empty files included
+    (the ``binaryFile`` source lists every file); configuration files are
+    small, so whole-file rows are cheap.
     """
     root = root.rstrip("/")
-    text = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    path = normalize_path(F.col("_metadata.file_path"))
-    docs = text.select(path.alias("path"), F.col("value").alias("body"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    docs = files.select(normalize_path(F.col("path")).alias("path"), F.decode(F.col("content"), "UTF-8").alias("body"))
+    empty = zero_length_files(spark, root)
+    if empty:
+        docs = docs.unionByName(spark.createDataFrame([(p, "") for p in empty], "path string, body string"))
     docs = docs.where(~in_example_folder(F.col("path"), root))
     if recorded_root is not None:
         docs = docs.withColumn("path", F.concat(F.lit(recorded_root.rstrip("/")), F.substring("path", len(root) + 1, 1 << 30)))
     return docs
 
 
+def zero_length_files(spark: SparkSession, root: str) -> list[str]:
+    """Paths of empty files below ``root``.
+
+    File sources split files into byte ranges, so an empty file yields no
+    row at all; an empty configuration document still counts as read. This
+    is a listing of file metadata through Hadoop's FileSystem, no content.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and not name.startswith((".", "_")):
+            found.append(status.getPath().toUri().getPath())
+    return found
+
+
 def config_scan(spark: SparkSession, root: str, recorded_root: str | None = None) -> DataFrame:
     """``(path, parsed, doc)`` for every configuration file read below ``root``."""
     return parse_documents(read_documents(spark, root, recorded_root)).select("path", "parsed", "doc")
