@@ -32,6 +32,7 @@ CONFIG_SCHEMA = "config"
 RULE_TABLE = "pipeline_rules"
 QUARANTINE_SCHEMA = "quarantine"
 GOLD_SCHEMA = "gold"
+DEFAULT_BRONZE_SCHEMA = "bronze"
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,11 @@ class FeedTarget:
 
 
 def feed_targets(rules: DataFrame, source: str) -> list[FeedTarget]:
-    """The configured tables of one source (a handful of rows, collected)."""
+    """The configured tables of one source (a handful of rows, collected).
+
+    A table without a bronze schema or name lands in ``bronze`` under its
+    configured table name, so a gap in the configuration never drops a feed.
+    """
     mine = rules.where(F.col("SourceName") == source)
     wide = {(x["TableName"]): x for x in r.config_pivot(mine).collect()}
     keys: dict[str, list[tuple[str, str | None]]] = {}
@@ -57,12 +62,12 @@ def feed_targets(rules: DataFrame, source: str) -> list[FeedTarget]:
         keys.setdefault(x["TableName"], []).append((x["column_name"], x["pattern"]))
     return [
         FeedTarget(
-            source=source, table=t, bronze_schema=w["bronze_target_schema"], bronze_table=w["bronze_table_name"],
+            source=source, table=t, bronze_schema=w["bronze_target_schema"] or DEFAULT_BRONZE_SCHEMA,
+            bronze_table=w["bronze_table_name"] or t,
             silver_schema=w["silver_target_schema"], silver_table=w["silver_table_name"],
             cleaner=w["transformation_function"], keys=tuple(keys.get(t, [])),
         )
         for t, w in sorted(wide.items())
-        if w["bronze_target_schema"] and w["bronze_table_name"]
     ]
 
 
@@ -127,13 +132,13 @@ def config_load(store: TableStore, docs: DataFrame, run: audit.RunContext) -> Da
     spark = store.spark
     kept = docs.where(~r.in_example_folder(F.col("path")))
     parsed = r.parse_documents(kept).checkpoint(eager=True)
+    fresh = parsed.where(F.col("error").isNull()).select(F.inline("rules"))
+    r.assert_unique_keys(fresh, list(r.RULE_KEYS))
     bad = parsed.where(F.col("error").isNotNull())
     store.append_evolve(
         audit.error_rows(bad, run, "config_validate", "INVALID_CONFIG", F.col("error"), record=F.col("path")),
         LOG_SCHEMA, ERROR_LOG,
     )
-    fresh = parsed.where(F.col("error").isNull()).select(F.inline("rules"))
-    r.assert_unique_keys(fresh, list(r.RULE_KEYS))
     if not fresh.isEmpty():
         store.overwrite(fresh, CONFIG_SCHEMA, RULE_TABLE)
     n_docs = parsed.count()
