@@ -1,7 +1,7 @@
 """Pipeline configuration: YAML documents -> rule table -> per-table specs.
 
 Documents are parsed on the executors (``mapInPandas`` with PyYAML, since
-Spark has no YAML reader) into compact JSON plus the structural verdict and
+Spark has no YAML reader) into compact JSON plus the structural check result and
 the flattened ``(SourceName, TableName, KeyName, Value)`` rows of valid
 documents. Everything after that -- pivoting, pairing key rules, merging into
 the rule table -- is DataFrame work over all sources at once.

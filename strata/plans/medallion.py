@@ -315,3 +315,24 @@ def upsert_silver(store: TableStore, target: FeedTarget, increment: DataFrame) -
     store.append_evolve(added, target.silver_schema, target.silver_table)
     store.append_evolve(rejected, QUARANTINE_SCHEMA, target.table)
     return store.read(target.silver_schema, target.silver_table)
+
+
+def sync_snapshot(store: TableStore, schema: str, table: str, snapshot: DataFrame, key: str,
+                  attrs: list[str]) -> DataFrame:
+    """Replace a keyed table by a newer snapshot and report each key's change.
+
+    Both sides keep one row per key (the greatest attribute tuple). The
+    report (insert, delete, update or unchanged) is materialised before the
+    table is replaced; an empty snapshot leaves the table untouched.
+    """
+    from strata.operators.analytics import snapshot_diff
+
+    if store.exists(schema, table):
+        current = store.read(schema, table)
+    else:
+        current = store.spark.createDataFrame([], snapshot.select(key, *attrs).schema)
+    report = snapshot_diff(current, snapshot, key, attrs).checkpoint(eager=True)
+    if not snapshot.isEmpty():
+        best = snapshot.groupBy(key).agg(F.max(F.struct(*attrs)).alias("_v"))
+        store.overwrite(best.select(key, *[F.col(f"_v.{a}").alias(a) for a in attrs]), schema, table)
+    return report

@@ -187,3 +187,11 @@ def table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         loads = part if loads is None else loads.unionByName(part)
     return audit.table_freshness(loads, read_table(spark, source_dir, "run_log"))
+
+
+def quarantine_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected order rows per reason and month of loading, to follow feed quality over time."""
+    rejected = c.quarantine(read_table(spark, source_dir, "order_feed"), c.SALES)
+    month = F.to_date(F.concat(F.substring("ctrl_timestamp", 1, 7), F.lit("-01")))
+    per = rejected.select(month.alias("load_month"), F.explode("reasons").alias("reason"))
+    return per.groupBy("load_month", "reason").agg(F.count("*").alias("rows"))
