@@ -249,3 +249,165 @@ BY_QUERY = {
     "distinct_tables": DISTINCT_TABLES,
     "latest_run_status": LATEST_RUN_STATUS,
 }
+
+
+_DATED = f"(SELECT *, CAST(year(order_date) AS INTEGER) AS y, CAST(month(order_date) AS INTEGER) AS m FROM ({SILVER_SALES}) WHERE order_date IS NOT NULL)"
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH cm AS (SELECT DISTINCT customer_id, y * 12 + m - 1 AS mi FROM {_DATED}),
+f AS (SELECT customer_id, min(mi) AS first_mi FROM cm GROUP BY customer_id),
+per AS (SELECT first_mi, CAST(mi - first_mi AS INTEGER) AS month_offset, count(*) AS customers
+        FROM cm JOIN f USING (customer_id) GROUP BY ALL)
+SELECT make_date(CAST(p.first_mi // 12 AS INTEGER), CAST(p.first_mi % 12 + 1 AS INTEGER), 1) AS cohort_month,
+       p.month_offset, p.customers, s.customers AS cohort_size,
+       CAST(round(CAST(p.customers AS DECIMAL(38,6)) / s.customers, 4) AS DOUBLE) AS retention
+FROM per p JOIN per s ON p.first_mi = s.first_mi AND s.month_offset = 0
+"""
+
+NEW_VS_RETURNING_MONTHLY = f"""
+WITH cm AS (SELECT customer_id, y, m, y * 12 + m - 1 AS mi, sum(CAST(revenue AS DECIMAL(18,2))) AS r FROM {_DATED} GROUP BY ALL),
+f AS (SELECT customer_id, min(mi) AS first_mi FROM cm GROUP BY customer_id)
+SELECT y AS year, m AS month,
+       count(*) FILTER (WHERE mi = first_mi) AS new_customers,
+       count(*) FILTER (WHERE mi > first_mi) AS returning_customers,
+       CAST(round(coalesce(sum(r) FILTER (WHERE mi = first_mi), 0), 2) AS DOUBLE) AS new_revenue,
+       CAST(round(coalesce(sum(r) FILTER (WHERE mi > first_mi), 0), 2) AS DOUBLE) AS returning_revenue
+FROM cm JOIN f USING (customer_id) GROUP BY y, m
+"""
+
+YEARLY_LAPSE_RATES = f"""
+WITH cy AS (SELECT customer_id, y, sum(CAST(revenue AS DECIMAL(18,2))) AS r FROM {_DATED} GROUP BY ALL),
+j AS (SELECT a.*, b.customer_id IS NULL AS lapsed FROM cy a LEFT JOIN cy b ON a.customer_id = b.customer_id AND b.y = a.y + 1
+      WHERE a.y < (SELECT max(y) FROM cy))
+SELECT y AS base_year, count(*) AS active, count(*) FILTER (WHERE lapsed) AS lapsed,
+       CAST(round(CAST(count(*) FILTER (WHERE lapsed) AS DECIMAL(38,6)) / count(*), 4) AS DOUBLE) AS lapse_rate,
+       CAST(round(coalesce(sum(r) FILTER (WHERE lapsed), 0), 2) AS DOUBLE) AS lapsed_revenue
+FROM j GROUP BY y
+"""
+
+MONTHLY_REVENUE_CALENDAR = f"""
+WITH months AS (SELECT year, month FROM ({SILVER_CALENDAR}) UNION SELECT year, month FROM ({MONTHLY_REVENUE})),
+full_months AS (SELECT year, month, coalesce(monthly_revenue, 0) AS monthly_revenue
+                FROM months LEFT JOIN ({MONTHLY_REVENUE}) USING (year, month)),
+prev AS (SELECT *, lag(monthly_revenue) OVER (ORDER BY year, month) AS prev_month_revenue FROM full_months)
+SELECT *, CASE WHEN prev_month_revenue IS NULL OR prev_month_revenue = 0 THEN NULL
+  ELSE CAST(round((CAST(monthly_revenue AS DECIMAL(20,2)) - CAST(prev_month_revenue AS DECIMAL(20,2))) * 100
+                  / CAST(prev_month_revenue AS DECIMAL(20,2)), 2) AS DOUBLE) END AS mom_growth_rate
+FROM prev
+"""
+
+FISCAL_PERIOD_REVENUE = f"""
+WITH cal AS (SELECT * FROM ({SILVER_CALENDAR})),
+b AS (SELECT fiscal_period, min(date) AS first_day, max(date) AS last_day FROM cal GROUP BY fiscal_period),
+s AS (SELECT s.order_id, s.revenue, cal.fiscal_period FROM ({SILVER_SALES}) s LEFT JOIN cal ON s.order_date = cal.date
+      WHERE s.order_date IS NOT NULL),
+per AS (SELECT fiscal_period, CAST(round(sum(CAST(revenue AS DECIMAL(18,2))), 2) AS DOUBLE) AS revenue,
+               count(DISTINCT order_id) AS n_orders FROM s GROUP BY fiscal_period)
+SELECT per.fiscal_period, revenue, n_orders, first_day, last_day FROM per LEFT JOIN b ON per.fiscal_period = b.fiscal_period
+"""
+
+CURRENT_CUSTOMERS = f"""
+SELECT customer_id,
+       arg_max(customer_name, (ctrl_timestamp, customer_name, email, segment, city, country, signup_date)) AS customer_name,
+       arg_max(email, (ctrl_timestamp, customer_name, email, segment, city, country, signup_date)) AS email,
+       arg_max(segment, (ctrl_timestamp, customer_name, email, segment, city, country, signup_date)) AS segment,
+       arg_max(city, (ctrl_timestamp, customer_name, email, segment, city, country, signup_date)) AS city,
+       arg_max(country, (ctrl_timestamp, customer_name, email, segment, city, country, signup_date)) AS country,
+       arg_max(signup_date, (ctrl_timestamp, customer_name, email, segment, city, country, signup_date)) AS signup_date,
+       max(ctrl_timestamp) AS ctrl_timestamp, min(ctrl_timestamp) AS first_seen, count(*) AS versions
+FROM ({SILVER_CUSTOMERS}) GROUP BY customer_id
+"""
+
+_LATEST_PRODUCT = f"""(SELECT product_id, arg_max(product_name, (ctrl_timestamp, product_name, brand, category)) AS product_name,
+       arg_max(brand, (ctrl_timestamp, product_name, brand, category)) AS brand,
+       arg_max(category, (ctrl_timestamp, product_name, brand, category)) AS category
+FROM ({SILVER_PRODUCTS}) GROUP BY product_id)"""
+
+BRAND_CATEGORY_REVENUE = f"""
+SELECT y AS year, p.brand, p.category, CAST(round(sum(CAST(revenue AS DECIMAL(18,2))), 2) AS DOUBLE) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_id) AS n_orders
+FROM {_DATED} s LEFT JOIN {_LATEST_PRODUCT} p USING (product_id) GROUP BY ALL
+"""
+
+SALES_ENRICHED = f"""
+SELECT s.order_id, s.customer_id, s.product_id, s.store_id, s.order_date, s.quantity, s.revenue,
+       p.product_name, p.brand, p.category, st.store_name, st.store_type, st.store_city, c.segment
+FROM ({SILVER_SALES}) s
+LEFT JOIN {_LATEST_PRODUCT} p USING (product_id)
+LEFT JOIN (SELECT store_id, arg_max(store_name, (ctrl_timestamp, store_name, store_type, city)) AS store_name,
+                  arg_max(store_type, (ctrl_timestamp, store_name, store_type, city)) AS store_type,
+                  arg_max(city, (ctrl_timestamp, store_name, store_type, city)) AS store_city
+           FROM ({SILVER_STORES}) GROUP BY store_id) st USING (store_id)
+LEFT JOIN (SELECT customer_id, arg_max(segment, (ctrl_timestamp, segment)) AS segment
+           FROM ({SILVER_CUSTOMERS}) GROUP BY customer_id) c USING (customer_id)
+"""
+
+DATE_FORMAT_PROFILE = f"""
+WITH g AS (
+  SELECT CASE
+    WHEN order_date IS NULL THEN 'null'
+    WHEN regexp_full_match(order_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime(order_date, '%d/%m/%Y') IS NOT NULL THEN 'dd/MM/yyyy'
+    WHEN regexp_full_match(order_date, '{_MONTHS}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime(order_date, '%B/%d/%Y') IS NOT NULL THEN 'MMMM/dd/yyyy'
+    WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL THEN 'yyyy-MM-dd'
+    WHEN regexp_full_match(order_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime(order_date, '%m/%d/%Y') IS NOT NULL THEN 'MM/dd/yyyy'
+    WHEN regexp_full_match(order_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') AND try_strptime(order_date, '%d-%m-%Y') IS NOT NULL THEN 'dd-MM-yyyy'
+    WHEN regexp_full_match(order_date, '{_MONTHS} [0-9]{{2}}, [0-9]{{4}}') AND try_strptime(order_date, '%B %d, %Y') IS NOT NULL THEN 'MMMM dd, yyyy'
+    ELSE 'none' END AS category,
+    coalesce(regexp_full_match(order_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+      AND try_strptime(order_date, '%d/%m/%Y') IS NOT NULL AND try_strptime(order_date, '%m/%d/%Y') IS NOT NULL
+      AND try_strptime(order_date, '%d/%m/%Y') <> try_strptime(order_date, '%m/%d/%Y'), false) AS amb
+  FROM order_feed),
+cats AS (SELECT * FROM (VALUES ('dd/MM/yyyy'), ('MMMM/dd/yyyy'), ('yyyy-MM-dd'), ('MM/dd/yyyy'), ('dd-MM-yyyy'),
+                              ('MMMM dd, yyyy'), ('none'), ('null')) AS t(category))
+SELECT cats.category, count(g.category) AS rows, count(*) FILTER (WHERE g.amb) AS ambiguous
+FROM cats LEFT JOIN g USING (category) GROUP BY cats.category
+"""
+
+BRONZE_LOAD_HISTORY = f"""
+WITH g AS (SELECT *, count(*) AS n FROM order_feed GROUP BY ALL),
+d AS (SELECT *, {_parse('order_date')} AS d FROM g)
+SELECT ctrl_filepath, ctrl_timestamp, min(ctrl_filename) AS ctrl_filename, CAST(sum(n) AS BIGINT) AS rows,
+       count(DISTINCT order_id) AS distinct_orders, CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+       min(d) AS min_order_date, max(d) AS max_order_date,
+       CAST(coalesce(sum(n) FILTER (WHERE CAST(left(ctrl_timestamp, 10) AS DATE) - d > 28), 0) AS BIGINT) AS late_rows
+FROM d GROUP BY ctrl_filepath, ctrl_timestamp
+"""
+
+RFM_SCORES = f"""
+WITH per AS (SELECT customer_id, CAST(DATE '2025-01-01' - max(order_date) AS INTEGER) AS recency_days,
+                    count(DISTINCT order_id) AS frequency,
+                    CAST(round(sum(CAST(revenue AS DECIMAL(18,2))), 2) AS DOUBLE) AS monetary
+             FROM {_DATED} GROUP BY customer_id),
+n AS (SELECT count(*) AS n FROM per)
+SELECT customer_id, recency_days, frequency, monetary,
+  CAST(floor(5 * (row_number() OVER (ORDER BY recency_days DESC, customer_id) - 1) / n) + 1 AS INTEGER) AS r_score,
+  CAST(floor(5 * (row_number() OVER (ORDER BY frequency, customer_id) - 1) / n) + 1 AS INTEGER) AS f_score,
+  CAST(floor(5 * (row_number() OVER (ORDER BY monetary, customer_id) - 1) / n) + 1 AS INTEGER) AS m_score
+FROM per, n
+"""
+
+RUN_FAILURE_SUMMARY = """
+WITH runs AS (SELECT pipeline_name, run_id, min(start_time) AS s, bool_or(status IN ('FAILED', 'FAILURE')) AS failed,
+                     max(epoch_us(end_time) - epoch_us(start_time)) AS dur
+              FROM run_log GROUP BY pipeline_name, run_id)
+SELECT pipeline_name, CAST(date_trunc('month', timezone('UTC', s)) AS DATE) AS month, count(*) AS runs,
+       count(*) FILTER (WHERE failed) AS failed_runs,
+       CAST(round(CAST(count(*) FILTER (WHERE failed) AS DECIMAL(38,6)) / count(*), 4) AS DOUBLE) AS failure_rate,
+       max(dur) / 1000000.0 AS max_duration_s
+FROM runs GROUP BY ALL
+"""
+
+BY_QUERY.update({
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
+    "new_vs_returning_monthly": NEW_VS_RETURNING_MONTHLY,
+    "yearly_lapse_rates": YEARLY_LAPSE_RATES,
+    "monthly_revenue_calendar": MONTHLY_REVENUE_CALENDAR,
+    "fiscal_period_revenue": FISCAL_PERIOD_REVENUE,
+    "current_customers": CURRENT_CUSTOMERS,
+    "brand_category_revenue": BRAND_CATEGORY_REVENUE,
+    "sales_enriched": SALES_ENRICHED,
+    "date_format_profile": DATE_FORMAT_PROFILE,
+    "bronze_load_history": BRONZE_LOAD_HISTORY,
+    "rfm_scores": RFM_SCORES,
+    "run_failure_summary": RUN_FAILURE_SUMMARY,
+})
