@@ -164,10 +164,12 @@ def heavy_hitter_customers(sales: DataFrame, min_share: float = 0.01) -> DataFra
     """Customers holding at least ``min_share`` of silver order rows.
 
     The per-customer counts are exact (partial aggregation makes them cheap
-    even for the hottest key), which is within any approximation bound.
+    even for the hottest key), which is within any approximation bound. They
+    are checkpointed once, so the total comes from them without a second
+    pass over sales.
     """
-    counts = sales.groupBy("customer_id").agg(F.count("*").alias("_n"))
-    total = sales.count()
+    counts = sales.groupBy("customer_id").agg(F.count("*").alias("_n")).checkpoint(eager=True)
+    total = counts.agg(F.sum("_n")).first()[0] or 0
     share = F.col("_n") / F.lit(max(total, 1))
     return counts.where(share >= min_share).select(
         "customer_id", F.col("_n").cast("double").alias("approx_rows"), share.cast("double").alias("share")
@@ -184,7 +186,7 @@ def store_monthly_metrics(sales: DataFrame) -> DataFrame:
 
 def yearly_lapse_rates(sales: DataFrame) -> DataFrame:
     """For each year but the last, active customers, those lapsing the next year and their spend."""
-    cy = dated(sales).groupBy("customer_id", "year").agg(exact_sum("revenue").alias("_rev"))
+    cy = dated(sales).groupBy("customer_id", "year").agg(exact_sum("revenue").alias("_rev")).checkpoint(eager=True)
     nxt = cy.select("customer_id", (F.col("year") - 1).alias("year"), F.lit(True).alias("_next"))
     last_year = cy.agg(F.max("year")).first()[0]
     j = cy.where(F.col("year") < F.lit(last_year)).join(nxt, ["customer_id", "year"], "left")
