@@ -148,6 +148,9 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     feeds = {f: read_table(spark, source_dir, f) for f in FEEDS}
     silver = {f: c.clean(feeds[f], c.SPECS[f]) for f in FEEDS}
+    # Sales, customers and stores feed the gold outputs too: clean them once.
+    for f in ("order_feed", "customer_feed", "store_feed"):
+        silver[f] = silver[f].checkpoint(eager=True)
     sales, customers, stores = silver["order_feed"], silver["customer_feed"], silver["store_feed"]
     gold = {
         "monthly_metrics": m.monthly_metrics(sales),
