@@ -307,11 +307,14 @@ def upsert_silver(store: TableStore, target: FeedTarget, increment: DataFrame) -
     spec = CLEANERS[target.cleaner](target)
     fresh, rejected = c.split_clean(increment, spec, materialize=lambda d: d.checkpoint(eager=True))
     values = [x for x in fresh.columns if x not in c.LINEAGE]
-    existing = store.read(target.silver_schema, target.silver_table).select(*values).alias("_old")
-    new = fresh.alias("_new")
-    cond = [F.col(f"_new.{v}").eqNullSafe(F.col(f"_old.{v}")) for v in values]
-    added = new.join(existing, cond, "left_anti").select(*[F.col(f"_new.{x}").alias(x) for x in fresh.columns])
-    added = added.checkpoint(eager=True)
+    existing = store.read(target.silver_schema, target.silver_table).select(*values)
+    # Silver rows equal to an increment row: a semi join whose build side is
+    # the increment, so silver is streamed past it instead of being shuffled.
+    incoming = fresh.select(*values)
+    on_old = [existing[v].eqNullSafe(incoming[v]) for v in values]
+    seen = existing.join(incoming, on_old, "left_semi").checkpoint(eager=True)
+    on_new = [fresh[v].eqNullSafe(seen[v]) for v in values]
+    added = fresh.join(seen, on_new, "left_anti").checkpoint(eager=True)
     store.append_evolve(added, target.silver_schema, target.silver_table)
     store.append_evolve(rejected, QUARANTINE_SCHEMA, target.table)
     return store.read(target.silver_schema, target.silver_table)
