@@ -411,3 +411,91 @@ BY_QUERY.update({
     "rfm_scores": RFM_SCORES,
     "run_failure_summary": RUN_FAILURE_SUMMARY,
 })
+
+
+def _reasons(checks: list[tuple[str, str]]) -> str:
+    items = ", ".join(f"CASE WHEN {cond} THEN '{label}' END" for cond, label in checks)
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+_REQUIRED = ["order_id", "customer_id", "product_id", "store_id", "order_date", "quantity", "unit_price", "revenue"]
+_NULL_REASONS = _reasons(
+    [(f"{c} IS NULL" + (f" OR isnan({c})" if c in ("unit_price", "revenue") else ""), f"null:{c}") for c in _REQUIRED]
+)
+_KEY_REASONS = _reasons([
+    ("NOT regexp_full_match(order_id, '0RD[0-9]{8}')", "key:order_id"),
+    ("NOT regexp_full_match(customer_id, 'C[0-9]{6}')", "key:customer_id"),
+    ("NOT regexp_full_match(product_id, 'P[0-9]{4}')", "key:product_id"),
+])
+_ORDER_COLS = (
+    "ctrl_filename, ctrl_filepath, ctrl_timestamp, order_id, customer_id, product_id, store_id, order_date, quantity, "
+    "unit_price, revenue, sales_rep, channel, payment_ref, po_number, gift_note"
+)
+
+QUARANTINE_SALES = f"""
+WITH flagged AS (SELECT *, {_NULL_REASONS} AS reasons FROM order_feed),
+passed AS (SELECT * EXCLUDE (reasons), order_date AS raw_date FROM flagged WHERE len(reasons) = 0),
+dedup AS (
+  SELECT order_id, customer_id, product_id, store_id, {_parse('order_date')} AS parsed_date, quantity, unit_price, revenue,
+         sales_rep, channel, payment_ref, po_number, gift_note,
+         min(struct_pack(t := ctrl_timestamp, p := ctrl_filepath, f := ctrl_filename, d := raw_date)) AS l
+  FROM passed GROUP BY ALL),
+keyed AS (SELECT *, {_KEY_REASONS} AS reasons FROM dedup)
+SELECT {_ORDER_COLS}, reasons FROM flagged WHERE len(reasons) > 0
+UNION ALL
+SELECT l.f, l.p, l.t, order_id, customer_id, product_id, store_id, l.d, quantity, unit_price, revenue,
+       sales_rep, channel, payment_ref, po_number, gift_note, reasons
+FROM keyed WHERE len(reasons) > 0
+"""
+
+_CUSTOMER_ALL = ["ctrl_filename", "ctrl_filepath", "ctrl_timestamp", "customer_id", "customer_name", "email", "segment",
+                 "city", "country", "signup_date"]
+
+QUARANTINE_CUSTOMERS = f"""
+WITH flagged AS (SELECT *, {_reasons([(f"{c} IS NULL", f"null:{c}") for c in _CUSTOMER_ALL])} AS reasons FROM customer_feed),
+dedup AS (
+  SELECT customer_id, customer_name, email, segment, city, country, {_parse('signup_date')} AS parsed,
+         min(struct_pack(t := ctrl_timestamp, p := ctrl_filepath, f := ctrl_filename, d := signup_date)) AS l
+  FROM flagged WHERE len(reasons) = 0 GROUP BY ALL)
+SELECT {", ".join(_CUSTOMER_ALL)}, reasons FROM flagged WHERE len(reasons) > 0
+UNION ALL
+SELECT l.f, l.p, l.t, customer_id, customer_name, email, segment, city, country, l.d, ['key:customer_id']
+FROM dedup WHERE NOT regexp_full_match(customer_id, 'C[0-9]{{6}}')
+"""
+
+CHANGES_SINCE = """
+SELECT * FROM order_feed WHERE ctrl_timestamp > '2024-06-01 00:00:00' AND ctrl_timestamp <= '2024-09-30 23:59:59'
+"""
+
+_RULE_KEYS = (
+    "bronze_target_schema", "bronze_table_name", "silver_target_schema", "silver_table_name", "transformation_path",
+    "transformation_function", "primary_key_column", "expected_primary_key_format", "foreign_key_columns",
+    "expected_foreign_key_format",
+)
+
+CONFIG_PIVOT = "SELECT SourceName, TableName, " + ", ".join(
+    f"max(Value) FILTER (WHERE KeyName = '{k}') AS {k}" for k in _RULE_KEYS
+) + " FROM config_rules GROUP BY SourceName, TableName"
+
+BRONZE_TARGETS = """
+SELECT SourceName, TableName,
+       max(Value) FILTER (WHERE KeyName = 'bronze_target_schema') AS bronze_target_schema,
+       max(Value) FILTER (WHERE KeyName = 'bronze_table_name') AS bronze_table_name,
+       max(Value) FILTER (WHERE KeyName = 'bronze_target_schema') || '.' ||
+       max(Value) FILTER (WHERE KeyName = 'bronze_table_name') AS bronze_table
+FROM config_rules WHERE KeyName IN ('bronze_target_schema', 'bronze_table_name') GROUP BY SourceName, TableName
+"""
+
+QUARANTINE_TREND = f"""
+SELECT CAST(left(ctrl_timestamp, 7) || '-01' AS DATE) AS load_month, reason, count(*) AS rows
+FROM (SELECT ctrl_timestamp, unnest(reasons) AS reason FROM ({QUARANTINE_SALES})) GROUP BY ALL
+"""
+
+BY_QUERY.update({
+    "quarantine_sales": QUARANTINE_SALES,
+    "quarantine_customers": QUARANTINE_CUSTOMERS,
+    "changes_since": CHANGES_SINCE,
+    "config_pivot": CONFIG_PIVOT,
+    "bronze_targets": BRONZE_TARGETS,
+    "quarantine_trend": QUARANTINE_TREND,
+})
