@@ -499,3 +499,70 @@ BY_QUERY.update({
     "bronze_targets": BRONZE_TARGETS,
     "quarantine_trend": QUARANTINE_TREND,
 })
+
+
+_FK_OK = (
+    "json_valid(fk) AND json_type(fk) = 'OBJECT' AND json_type(fk, '$.column_name') = 'ARRAY' "
+    "AND json_type(fk, '$.expected_format') = 'ARRAY' "
+    "AND json_array_length(fk, '$.column_name') = json_array_length(fk, '$.expected_format')"
+)
+
+KEY_RULES = f"""
+WITH w AS (
+  SELECT SourceName, TableName,
+         max(Value) FILTER (WHERE KeyName = 'primary_key_column') AS pk,
+         max(Value) FILTER (WHERE KeyName = 'expected_primary_key_format') AS pf,
+         max(Value) FILTER (WHERE KeyName = 'foreign_key_columns') AS fk
+  FROM config_rules GROUP BY SourceName, TableName)
+SELECT SourceName, TableName, 'primary' AS role, pk AS column_name, pf AS pattern FROM w WHERE pk IS NOT NULL
+UNION ALL
+SELECT SourceName, TableName, 'foreign' AS role,
+       unnest(from_json(json_extract(fk, '$.column_name'), '["VARCHAR"]')) AS column_name,
+       unnest(from_json(json_extract(fk, '$.expected_format'), '["VARCHAR"]')) AS pattern
+FROM w WHERE fk IS NOT NULL AND {_FK_OK}
+"""
+
+KEY_RULE_REJECTS = """
+WITH r AS (
+  SELECT SourceName, TableName, Value AS fk,
+         Value IS NOT NULL AND json_valid(Value) AND json_type(Value) = 'OBJECT' AS obj
+  FROM config_rules WHERE KeyName = 'foreign_key_columns'),
+c AS (
+  SELECT *,
+    CASE WHEN fk IS NULL THEN 'null_value'
+         WHEN NOT obj THEN 'not_parsable'
+         WHEN coalesce(json_type(fk, '$.column_name'), '') <> 'ARRAY'
+              OR coalesce(json_type(fk, '$.expected_format'), '') <> 'ARRAY' THEN 'missing_list'
+         WHEN json_array_length(fk, '$.column_name') <> json_array_length(fk, '$.expected_format') THEN 'length_mismatch'
+    END AS reason,
+    CASE WHEN obj AND json_type(fk, '$.column_name') = 'ARRAY' THEN CAST(json_array_length(fk, '$.column_name') AS INTEGER) END AS n_columns,
+    CASE WHEN obj AND json_type(fk, '$.expected_format') = 'ARRAY' THEN CAST(json_array_length(fk, '$.expected_format') AS INTEGER) END AS n_formats
+  FROM r)
+SELECT SourceName, TableName, reason, n_columns, n_formats FROM c WHERE reason IS NOT NULL
+"""
+
+
+def _duplicate_profile(feed: str, key: str) -> str:
+    lineage = "ctrl_filename, ctrl_filepath, ctrl_timestamp"
+    return f"""
+SELECT '{feed}' AS table_name,
+       (SELECT count(*) FROM {feed}) AS rows,
+       (SELECT count(*) FROM {feed}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {feed})) AS exact_repeats,
+       (SELECT count(*) FROM {feed}) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE ({lineage}) FROM {feed})) AS reloads,
+       (SELECT count(DISTINCT {key}) FROM {feed}) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * EXCLUDE ({lineage}) FROM {feed})
+                              WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2)) AS repeated_keys
+"""
+
+
+# Primary keys of the retail feeds, as their configuration names them.
+_FEED_KEYS = {"order_feed": "order_id", "customer_feed": "customer_id", "product_feed": "product_id",
+              "store_feed": "store_id", "calendar_feed": "date"}
+
+DUPLICATE_PROFILE = "\nUNION ALL\n".join(_duplicate_profile(f, k) for f, k in _FEED_KEYS.items())
+
+BY_QUERY.update({
+    "key_rules": KEY_RULES,
+    "key_rule_rejects": KEY_RULE_REJECTS,
+    "duplicate_profile": DUPLICATE_PROFILE,
+})
