@@ -566,3 +566,102 @@ BY_QUERY.update({
     "key_rule_rejects": KEY_RULE_REJECTS,
     "duplicate_profile": DUPLICATE_PROFILE,
 })
+
+
+ROW_COUNTS = f"""
+SELECT 'silver' AS stage, 'order_feed' AS table_name, (SELECT count(*) FROM order_feed) AS rows_in, (SELECT count(*) FROM ({SILVER_SALES})) AS rows_out
+UNION ALL SELECT 'silver', 'customer_feed', (SELECT count(*) FROM customer_feed), (SELECT count(*) FROM ({SILVER_CUSTOMERS}))
+UNION ALL SELECT 'silver', 'product_feed', (SELECT count(*) FROM product_feed), (SELECT count(*) FROM ({SILVER_PRODUCTS}))
+UNION ALL SELECT 'silver', 'store_feed', (SELECT count(*) FROM store_feed), (SELECT count(*) FROM ({SILVER_STORES}))
+UNION ALL SELECT 'silver', 'calendar_feed', (SELECT count(*) FROM calendar_feed), (SELECT count(*) FROM ({SILVER_CALENDAR}))
+UNION ALL SELECT 'gold', 'monthly_metrics', NULL, (SELECT count(*) FROM ({MONTHLY_METRICS}))
+UNION ALL SELECT 'gold', 'lapsed_customers', NULL, (SELECT count(*) FROM ({LAPSED_CUSTOMERS}))
+UNION ALL SELECT 'gold', 'store_metrics', NULL, (SELECT count(*) FROM ({STORE_METRICS}))
+UNION ALL SELECT 'gold', 'loyalty_metrics', NULL, (SELECT count(*) FROM ({LOYALTY_METRICS}))
+"""
+
+
+def _violations(feed: str, column: str, role: str, pattern: str | None) -> str:
+    bad = f"({column} IS NOT NULL AND NOT regexp_full_match({column}, '{pattern}'))" if pattern else "false"
+    return f"""
+SELECT '{feed}' AS table_name, '{column}' AS column_name, '{role}' AS role, count(*) AS n_rows,
+       count(*) FILTER (WHERE {column} IS NULL) AS n_null, count(*) FILTER (WHERE {bad}) AS n_invalid,
+       count(DISTINCT {column}) FILTER (WHERE {bad}) AS n_distinct_invalid,
+       CAST(min({column}) FILTER (WHERE {bad}) AS VARCHAR) AS sample_invalid
+FROM {feed}"""
+
+
+# Key rules of the retail feeds as the configuration states them: (feed, column, role, pattern).
+_RETAIL_KEY_RULES = (
+    ("order_feed", "order_id", "primary", "0RD[0-9]{8}"),
+    ("order_feed", "customer_id", "foreign", "C[0-9]{6}"),
+    ("order_feed", "product_id", "foreign", "P[0-9]{4}"),
+    ("customer_feed", "customer_id", "primary", "C[0-9]{6}"),
+    ("product_feed", "product_id", "primary", "P[0-9]{4}"),
+    ("store_feed", "store_id", "primary", None),
+    ("calendar_feed", "date", "primary", None),
+)
+KEY_FORMAT_VIOLATIONS = "\nUNION ALL\n".join(_violations(*r) for r in _RETAIL_KEY_RULES)
+
+_SNAPSHOT_ATTRS = "customer_name, email, segment, city, country, signup_date"
+
+
+def _snapshot(day: str) -> str:
+    cleaned = SILVER_CUSTOMERS.replace("FROM customer_feed WHERE", f"FROM customer_feed WHERE starts_with(ctrl_timestamp, '{day}') AND")
+    return f"(SELECT customer_id, max(({_SNAPSHOT_ATTRS})) AS v FROM ({cleaned}) GROUP BY customer_id)"
+
+
+CUSTOMER_SNAPSHOT_SYNC = f"""
+SELECT coalesce(n.customer_id, o.customer_id) AS customer_id,
+       CASE WHEN o.customer_id IS NULL THEN 'insert' WHEN n.customer_id IS NULL THEN 'delete'
+            WHEN o.v IS NOT DISTINCT FROM n.v THEN 'unchanged' ELSE 'update' END AS action,
+       coalesce(n.v, o.v) AS v
+FROM {_snapshot('2024-01-01')} o FULL OUTER JOIN {_snapshot('2024-07-01')} n ON o.customer_id = n.customer_id
+"""
+CUSTOMER_SNAPSHOT_SYNC = f"""
+SELECT customer_id, action, v[1] AS customer_name, v[2] AS email, v[3] AS segment, v[4] AS city, v[5] AS country,
+       v[6] AS signup_date
+FROM ({CUSTOMER_SNAPSHOT_SYNC})
+"""
+
+_INFO = """
+  CASE WHEN json_valid(additional_info) AND json_type(additional_info) = 'OBJECT' THEN 'json'
+       WHEN contains(additional_info, '''') AND json_valid(replace(additional_info, '''', '"'))
+            AND json_type(replace(additional_info, '''', '"')) = 'OBJECT' THEN 'legacy'
+       ELSE 'other' END"""
+
+RUN_INFO_PARSE = f"""
+WITH r AS (SELECT *, {_INFO} AS info_format FROM run_log WHERE additional_info IS NOT NULL),
+j AS (SELECT *, CASE info_format WHEN 'json' THEN additional_info WHEN 'legacy' THEN replace(additional_info, '''', '"') END AS js FROM r)
+SELECT run_id, start_time, info_format, json_extract_string(js, '$.table') AS table_name,
+       CAST(json_extract(js, '$.records_before') AS BIGINT) AS records_before,
+       CAST(json_extract(js, '$.records_after') AS BIGINT) AS records_after,
+       coalesce(records_processed, CAST(json_extract(js, '$.records_after') AS BIGINT)) AS records_processed
+FROM j
+"""
+
+TABLE_FRESHNESS = f"""
+WITH loads AS (
+  SELECT 'order_feed' AS table_name, max(ctrl_timestamp) AS ts FROM order_feed
+  UNION ALL SELECT 'customer_feed', max(ctrl_timestamp) FROM customer_feed
+  UNION ALL SELECT 'product_feed', max(ctrl_timestamp) FROM product_feed
+  UNION ALL SELECT 'store_feed', max(ctrl_timestamp) FROM store_feed
+  UNION ALL SELECT 'calendar_feed', max(ctrl_timestamp) FROM calendar_feed),
+refreshed AS (
+  SELECT json_extract_string(CASE WHEN json_valid(additional_info) THEN additional_info
+                                  ELSE replace(additional_info, '''', '"') END, '$.table') AS table_name,
+         max(end_time) AS last_refresh
+  FROM run_log WHERE status = 'SUCCESS' AND pipeline_name = 'raw_to_refined' AND environment = 'prod'
+  GROUP BY 1)
+SELECT loads.table_name, timezone('UTC', CAST(ts AS TIMESTAMP)) AS last_load, last_refresh,
+       last_refresh IS NULL OR last_refresh < timezone('UTC', CAST(ts AS TIMESTAMP)) AS stale
+FROM loads LEFT JOIN refreshed USING (table_name)
+"""
+
+BY_QUERY.update({
+    "row_counts": ROW_COUNTS,
+    "key_format_violations": KEY_FORMAT_VIOLATIONS,
+    "customer_snapshot_sync": CUSTOMER_SNAPSHOT_SYNC,
+    "run_info_parse": RUN_INFO_PARSE,
+    "table_freshness": TABLE_FRESHNESS,
+})
