@@ -21,6 +21,7 @@ RETAIL_SOURCE = "cocoa_retail"
 
 
 def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sales with product, store and customer attributes."""
     return a.sales_enriched(
         silver_sales(spark, source_dir), silver_products(spark, source_dir),
         silver_stores(spark, source_dir), silver_customers(spark, source_dir),
@@ -28,58 +29,72 @@ def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_products_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest-revenue products of each month."""
     return a.top_products_monthly(silver_sales(spark, source_dir))
 
 
 def brand_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and orders by year, brand and category."""
     return a.brand_category_revenue(silver_sales(spark, source_dir), silver_products(spark, source_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each monthly cohort of first-time buyers still buying later."""
     return a.customer_cohort_retention(silver_sales(spark, source_dir))
 
 
 def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-time and returning customers and their revenue per month."""
     return a.new_vs_returning_monthly(silver_sales(spark, source_dir))
 
 
 def channel_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per normalised sales channel and month."""
     return a.channel_mix_monthly(silver_sales(spark, source_dir))
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and money scores 1-5 per buying customer."""
     return a.rfm_scores(silver_sales(spark, source_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers per store and month."""
     return a.approx_distinct_customers(silver_sales(spark, source_dir))
 
 
 def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of order revenue per store."""
     return a.order_value_quantiles(silver_sales(spark, source_dir))
 
 
 def heavy_hitter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers holding at least 1% of silver order rows."""
     return a.heavy_hitter_customers(silver_sales(spark, source_dir))
 
 
 def store_monthly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and growth for each store."""
     return a.store_monthly_metrics(silver_sales(spark, source_dir))
 
 
 def yearly_lapse_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active and lapsing customers and their spend for each pair of years."""
     return a.yearly_lapse_rates(silver_sales(spark, source_dir))
 
 
 def monthly_revenue_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue for every calendar month, zero without sales, with growth."""
     return a.monthly_revenue_calendar(silver_sales(spark, source_dir), silver_calendar(spark, source_dir))
 
 
 def fiscal_period_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and orders per fiscal quarter via the calendar."""
     return a.fiscal_period_revenue(silver_sales(spark, source_dir), silver_calendar(spark, source_dir))
 
 
 def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest silver version of each customer with its version count."""
     return a.current_customers(silver_customers(spark, source_dir))
 
 
@@ -93,6 +108,7 @@ def customer_snapshot_sync(spark: SparkSession, source_dir: str, old_load: str =
 
 
 def orphan_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales key values missing from the customer or product table."""
     return a.orphan_foreign_keys(
         silver_sales(spark, source_dir), silver_customers(spark, source_dir), silver_products(spark, source_dir)
     )
@@ -122,6 +138,7 @@ def key_format_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, exact repeats, reloads and repeated keys of each bronze feed."""
     rules = _retail_rules(spark, source_dir).where(F.col("role") == "primary").collect()
     pk = {x["TableName"]: x["column_name"] for x in rules}
     parts = [p.duplicate_profile(read_table(spark, source_dir, f), f, pk.get(f)) for f in FEEDS]
@@ -132,10 +149,12 @@ def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per accepted date format, unmatched and NULL, with ambiguous ones."""
     return p.date_format_profile(read_table(spark, source_dir, "order_feed"))
 
 
 def bronze_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: rows, distinct orders, repeats, date range, late rows."""
     return p.bronze_load_history(read_table(spark, source_dir, "order_feed"))
 
 
@@ -171,18 +190,22 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_run_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest outcome and run counts per pipeline and environment."""
     return audit.latest_run_status(read_table(spark, source_dir, "run_log"))
 
 
 def run_failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs, failures, failure rate and longest duration per pipeline and month."""
     return audit.run_failure_summary(read_table(spark, source_dir, "run_log"))
 
 
 def run_info_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Table name and record counts parsed from run-log info text."""
     return audit.run_info_parse(read_table(spark, source_dir, "run_log"))
 
 
 def table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest bronze load and latest production refresh per feed, flagging stale ones."""
     loads = None
     for f in FEEDS:
         part = read_table(spark, source_dir, f).agg(F.max("ctrl_timestamp").alias("_ts")).select(

@@ -49,18 +49,22 @@ def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers: shared rules, then the customer id format."""
     return c.clean_customers(read_table(spark, source_dir, "customer_feed"))
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver products: shared rules, then the product id format."""
     return c.clean_products(read_table(spark, source_dir, "product_feed"))
 
 
 def silver_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver stores: shared rules; a store id is required."""
     return c.clean_stores(read_table(spark, source_dir, "store_feed"))
 
 
 def silver_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver calendar: shared rules; the date key must parse, leaving one row per day."""
     return c.clean_calendar(read_table(spark, source_dir, "calendar_feed"))
 
 
