@@ -209,6 +209,9 @@ def without_matches(df: DataFrame, text: str = "text") -> DataFrame:
     def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
         out = []
         for value, hit in zip(texts, hits):
+            if not len(hit):
+                out.append(value)
+                continue
             data = value.encode()
             words = Words(pa.array([value]), word_table())
             breaks = np.flatnonzero(np.diff(hit) != 1)
@@ -219,9 +222,7 @@ def without_matches(df: DataFrame, text: str = "text") -> DataFrame:
             out.append(b"".join([*kept, data[done:]]).decode())
         return pd.Series(out)
 
-    hit = F.size("hit_words") > 0
-    clean, found = df.where(~hit), df.where(hit)
-    return clean.unionByName(found.withColumn(text, cut(text, "hit_words")).select(clean.columns))
+    return df.withColumn(text, cut(text, "hit_words"))
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ SEQUENCES = 1 << 14
 #: Labelled documents to learn from, at most, and the longest of them in characters.
 SAMPLE, LONGEST = 3_000, 20_000
 EPOCHS = 9
+#: Small samples are read more often, for so many steps of training.
+STEPS = 240
 #: Scores from here on count as toxic.
 LIMIT = 0.7
 PIECE_BYTES = 1 << 20
@@ -201,6 +203,7 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int =
     mean = {n: np.zeros_like(v) for n, v in network.weights.items()}
     square = {n: np.zeros_like(v) for n, v in network.weights.items()}
     draw, step, highest = np.random.default_rng(seed), 0, {}
+    epochs = max(epochs, STEPS // len(batches))
     for epoch in range(epochs):
         for number in draw.permutation(len(batches)):
             windows, truth = batches[number]
