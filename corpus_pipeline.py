@@ -32,14 +32,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the documents; all documents stay."""
-    found = decontamination.add_matches(docs, read_table(spark, source_dir, "benchmark"))
-    return with_length(decontamination.without_matches(found), docs)
+    return with_length(decontamination.remove_matches(docs, read_table(spark, source_dir, "benchmark")), docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Put a placeholder for each piece of personal data."""
-    found = personal_data.add_personal_data(docs, personal_data.trained_on(docs))
-    return with_length(personal_data.masked(found), docs)
+    return with_length(personal_data.mask_personal_data(docs, personal_data.trained_on(docs)), docs)
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

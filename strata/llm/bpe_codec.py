@@ -25,7 +25,7 @@ from strata.llm.columns import add_columns, lists, texts_of
 from strata.sources.parquet import read_table
 
 #: Words and fragments remembered in a task.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 class FragmentEncoder:

@@ -10,14 +10,14 @@ in the documents the matching rows lie.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 
 from strata.functions.shipping import ship_by_value
 from strata.llm.columns import add_columns, lists
@@ -165,64 +165,70 @@ class Phrases:
         return words.counts(), words.text[hit], hit - words.bounds[words.text[hit]], found
 
 
-def add_matches(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``n_words``, ``hit_words`` (positions of the words inside any phrase) and ``item_ids`` (sorted).
+def phrase_passes(items: DataFrame) -> Iterator[Broadcast]:
+    """The phrases of all items, in passes of bounded size, so that no task holds more than one pass.
 
-    ``items`` has ``item_id`` and ``text``. They are searched in passes of
-    bounded size, so that no task holds more than one pass of phrases. Items
-    without an id or words are never found; a NULL text has no words. Existing
-    columns of the three names are replaced.
+    ``items`` has ``item_id`` and ``text``. Items without an id or words are never found.
     """
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     passes = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS + 1
+    for number in range(passes):
+        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number) if passes > 1 else items
+        yield items.sparkSession.sparkContext.broadcast(Phrases([tuple(row) for row in chosen.collect()]))
+
+
+def add_matches(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``n_words``, ``hit_words`` (positions of the words inside any phrase) and ``item_ids`` (sorted).
+
+    A NULL text has no words. Existing columns of the three names are replaced.
+    """
     fields = [
         StructField("n_words", LongType()), StructField("hit_words", ArrayType(IntegerType())),
         StructField("item_ids", ArrayType(LongType())),
     ]
-    for number in range(passes):
-        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number) if passes > 1 else items
-        phrases = df.sparkSession.sparkContext.broadcast(Phrases([tuple(row) for row in chosen.collect()]))
+    for number, phrases in enumerate(phrase_passes(items)):
 
-        def start(phrases=phrases) -> Callable[[pa.RecordBatch], list[pa.Array]]:
-            def make(piece: pa.RecordBatch) -> list[pa.Array]:
-                size = piece.num_rows
-                n_words, hit_text, hit_word, found = phrases.value.search(piece.column(piece.schema.get_field_index(text)))
-                return [
-                    pa.array(n_words, pa.int64()),
-                    lists(hit_word.astype(np.int32), np.bincount(hit_text, minlength=size)),
-                    lists(found[:, 1], np.bincount(found[:, 0], minlength=size)),
-                ]
-
-            return make
+        def make(piece: pa.RecordBatch, phrases: Broadcast = phrases) -> list[pa.Array]:
+            n_words, hit_text, hit_word, found = phrases.value.search(piece.column(piece.schema.get_field_index(text)))
+            return [
+                pa.array(n_words, pa.int64()),
+                lists(hit_word.astype(np.int32), np.bincount(hit_text, minlength=piece.num_rows)),
+                lists(found[:, 1], np.bincount(found[:, 0], minlength=piece.num_rows)),
+            ]
 
         earlier = {f.name: f"__{f.name}_{number}" for f in fields[1:]} if number else {}
-        df = add_columns(df.withColumnsRenamed(earlier), text, fields, start, SHARD_BYTES)
+        df = add_columns(df.withColumnsRenamed(earlier), text, fields, lambda make=make: make, SHARD_BYTES)
         for name, old in earlier.items():
             df = df.withColumn(name, F.array_sort(F.array_union(name, old))).drop(old)
     return df
 
 
-def without_matches(df: DataFrame, text: str = "text") -> DataFrame:
-    """Cut the words of ``hit_words`` out of the text; neighbouring ones go as one span with what is between them."""
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
-        out = []
-        for value, hit in zip(texts, hits):
-            if not len(hit):
-                out.append(value)
-                continue
-            data = value.encode()
-            words = Words(pa.array([value]), word_table())
-            breaks = np.flatnonzero(np.diff(hit) != 1)
-            kept, done = [], 0
-            for first, last in zip(np.concatenate([hit[:1], hit[breaks + 1]]), np.concatenate([hit[breaks], hit[-1:]])):
-                kept.append(data[done:words.start[first]])
-                done = words.end[last]
-            out.append(b"".join([*kept, data[done:]]).decode())
-        return pd.Series(out)
-
-    return df.withColumn(text, cut(text, "hit_words"))
+def without_words(text: str, hit: np.ndarray) -> str:
+    """The text without the words at these positions; neighbouring ones go as one span with what is between them."""
+    data, words = text.encode(), Words(pa.array([text]), word_table())
+    breaks = np.flatnonzero(np.diff(hit) != 1)
+    kept, done = [], 0
+    for first, last in zip(np.concatenate([hit[:1], hit[breaks + 1]]), np.concatenate([hit[breaks], hit[-1:]])):
+        kept.append(data[done:words.start[first]])
+        done = words.end[last]
+    return b"".join([*kept, data[done:]]).decode()
+
+
+def remove_matches(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """Cut all words inside any phrase out of the texts. All rows stay, in their old columns."""
+    for phrases in phrase_passes(items):
+
+        def make(piece: pa.RecordBatch, phrases: Broadcast = phrases) -> list[pa.Array]:
+            texts = piece.column(piece.schema.get_field_index(text))
+            _, hit_text, hit_word, _ = phrases.value.search(texts)
+            out, bounds = texts.to_pylist(), np.searchsorted(hit_text, np.arange(len(texts) + 1))
+            for at in np.unique(hit_text):
+                out[at] = without_words(out[at], hit_word[bounds[at]:bounds[at + 1]])
+            return [pa.array(out, pa.string())]
+
+        found = add_columns(df, text, [StructField("__clean", StringType())], lambda make=make: make, SHARD_BYTES)
+        df = found.withColumn(text, F.col("__clean")).drop("__clean")
+    return df
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ ROWS = 5
 MISSED = 1e-6
 #: In buckets up to this size, all texts of different groups are compared with each other.
 SMALL_BUCKET = 40
-PIECE_BYTES = 700_000
+PIECE_BYTES = 400_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

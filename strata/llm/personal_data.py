@@ -11,7 +11,7 @@ an edge, and runs of one tag over the whole text become spans.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -304,6 +304,16 @@ def trained_on(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
     return train([row.text for row in likely.orderBy(F.xxhash64("text"), "text").limit(sample).collect()])
 
 
+def all_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
+    """For each text the spans of the patterns, and those that only the network finds, by kind and place."""
+    out = [(list(pattern_spans(t)), []) for t in texts]
+    for text, tags, (base, added) in zip(texts, tagger.tags(texts) if tagger else (), out):
+        if tags.any():
+            found = [s for s in tagged_spans(text, tags) if not any(s[1] < b and a < s[2] for _, a, b in base)]
+            added += sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
+    return out
+
+
 def add_personal_data(df: DataFrame, tagger: Tagger | None, text: str = "text") -> DataFrame:
     """Add ``base_spans`` (of the patterns) and ``added_spans`` (of the network, where no pattern's span lies).
 
@@ -315,38 +325,33 @@ def add_personal_data(df: DataFrame, tagger: Tagger | None, text: str = "text")
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def make(piece: pa.RecordBatch) -> list[pa.Array]:
-        texts = texts_of(piece, text)
-        base = [list(pattern_spans(t)) for t in texts]
-        added = [[] for _ in texts]
-        for at, tags in enumerate(shared.value.tags(texts) if shared.value else ()):
-            if tags.any():
-                found = [s for s in tagged_spans(texts[at], tags) if not any(s[1] < b and a < s[2] for _, a, b in base[at])]
-                added[at] = sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
-        return [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in rows], arrow) for rows in (base, added)]
+        both = zip(*all_spans(shared.value, texts_of(piece, text)))
+        return [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in rows], arrow) for rows in both]
 
     return add_columns(df, text, [StructField("base_spans", ArrayType(span)), StructField("added_spans", ArrayType(span))], lambda: make)
 
 
-def masked(df: DataFrame, text: str = "text") -> DataFrame:
-    """Replace every span of ``base_spans`` and ``added_spans`` in the text by its kind in angle brackets."""
+def masked(text: str, spans: list[Span]) -> str:
+    """The text with each span replaced by its kind in angle brackets; of overlapping spans, the first one's."""
+    kept, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            kept += [text[done:start], f"<{kind}>"]
+        done = max(done, end)
+    return "".join([*kept, text[done:]])
 
-    def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
-        def make(piece: pa.RecordBatch) -> list[pa.Array]:
-            out = []
-            spans = [piece.column(piece.schema.get_field_index(n)).to_pylist() for n in ("base_spans", "added_spans")]
-            for value, *found in zip(piece.column(piece.schema.get_field_index(text)).to_pylist(), *spans):
-                kept, done = [], 0
-                for s in sorted([*(found[0] or []), *(found[1] or [])], key=lambda s: (s["start"], -s["end"])):
-                    if s["start"] >= done:
-                        kept += [value[done:s["start"]], f"<{s['kind']}>"]
-                    done = max(done, s["end"])
-                out.append(value if value is None else "".join([*kept, value[done:]]))
-            return [pa.array(out, pa.string())]
 
-        return make
+def mask_personal_data(df: DataFrame, tagger: Tagger | None, text: str = "text") -> DataFrame:
+    """Mask all personal data in the texts. All rows stay, in their old columns; a NULL text stays NULL."""
+    shared = df.sparkSession.sparkContext.broadcast(tagger)
+
+    def make(piece: pa.RecordBatch) -> list[pa.Array]:
+        values = piece.column(piece.schema.get_field_index(text)).to_pylist()
+        found = all_spans(shared.value, [v or "" for v in values])
+        return [pa.array([v and masked(v, base + added) for v, (base, added) in zip(values, found)], pa.string())]
 
-    found = add_columns(df, text, [StructField("__masked", StringType())], start)
-    return found.withColumn(text, F.col("__masked")).drop("__masked")
+    out = add_columns(df, text, [StructField("__masked", StringType())], lambda: make)
+    return out.withColumn(text, F.col("__masked")).drop("__masked")
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

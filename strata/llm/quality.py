@@ -57,8 +57,10 @@ def statistics(piece: pa.RecordBatch, text: str) -> list[pa.Array]:
     values, first = words.windows(3)
     keys = mix(values + words.text[first].astype(np.uint64) * np.uint64(BASE))
     order = np.argsort(keys)
-    same = np.concatenate([[False], keys[order][1:] == keys[order][:-1], [False]])
-    repeated = first[order[same[1:] | same[:-1]]]
+    same, twice = keys[order][1:] == keys[order][:-1], np.zeros(len(keys), bool)
+    twice[1:] |= same
+    twice[:-1] |= same
+    repeated = first[order[twice]]
     inside = np.zeros(len(words.hash), bool)
     for k in range(3):
         inside[repeated + k] = True
@@ -99,7 +101,13 @@ def grow(rows: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
                         best = gain, (name, sign, float(bound))
         if best[1] is None:
             break
-        rule.append(best[1])
+        name, sign, bound = best[1]
+        # halfway to the nearest good row outside, so that rows like the covered ones fall inside
+        good = rows[name][covered & ~bad]
+        beyond = good[good < bound] if sign == ">=" else good[good > bound]
+        if len(beyond):
+            bound = (bound + float(beyond.max() if sign == ">=" else beyond.min())) / 2
+        rule.append((name, sign, bound))
         covered = fires(rule, rows)
     return rule
 

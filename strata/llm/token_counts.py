@@ -30,7 +30,7 @@ MARK = "▁"
 #: Stretches between which no piece reaches: marks with the word after them, and line ends.
 STRETCH = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Stretches and pairs of pieces remembered in a task.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 class PrefixCounter:

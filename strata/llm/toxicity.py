@@ -192,14 +192,31 @@ class Network:
         return out
 
 
+def word_leanings(batches: list[tuple[Windows, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words in three or more texts, and how much likelier each is in toxic texts, as log-odds."""
+    hashes, labels = [np.zeros(0, np.uint64)], [np.zeros(0, np.float32)]
+    for windows, truth in batches:
+        row, place = np.nonzero(windows.words >= 0)
+        pairs = np.unique(windows.text[row] * (len(windows.hash) + 1) + windows.words[row, place])
+        hashes.append(windows.hash[pairs % (len(windows.hash) + 1)])
+        labels.append(truth[pairs // (len(windows.hash) + 1)])
+    vocabulary, number, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    toxic = np.bincount(number, np.concatenate(labels), minlength=len(vocabulary))
+    truth = np.concatenate([truth for _, truth in batches])
+    rates = (toxic + 0.5) / (truth.sum() + 1), (counts - toxic + 0.5) / (len(truth) - truth.sum() + 1)
+    often = counts >= 3
+    return vocabulary[often], np.log(rates[0] / rates[1])[often].astype(np.float32) / 2
+
+
 def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 7) -> Network:
     """A network for texts and their labels (0 or 1); with only one kind of label, its scores stay near that share."""
     if not len(texts):
         return Network(np.zeros(0, np.uint64), seed)
     groups = [np.arange(at, min(at + 128, len(texts))) for at in range(0, len(texts), 128)]
     batches = [(Windows(pa.array([texts[i] for i in g])), toxic[g].astype(np.float32)) for g in groups]
-    hashes, counts = np.unique(np.concatenate([b.hash for b, _ in batches]), return_counts=True)
-    network = Network(hashes[counts >= min(4, len(batches))], seed)
+    vocabulary, leaning = word_leanings(batches)
+    network = Network(vocabulary, seed)
+    network.weights["word"][1:, 0] = leaning
     mean = {n: np.zeros_like(v) for n, v in network.weights.items()}
     square = {n: np.zeros_like(v) for n, v in network.weights.items()}
     draw, step, highest = np.random.default_rng(seed), 0, {}
@@ -210,7 +227,11 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = EPOCHS, seed: int =
             if not len(windows.text):
                 continue
             if epoch % 3 == 0:
-                odds = network.forward(network.inputs(windows)[0], windows.words)
+                inputs = network.inputs(windows)[0]
+                if epoch:
+                    odds = network.forward(inputs, windows.words)
+                else:  # nothing is learned yet: the window with the word that leans most to toxic texts
+                    odds = np.append(inputs[:, 0], -np.inf)[windows.words].max(1)
                 order = np.lexsort((-odds, windows.text))
                 highest[number] = windows.only(order[np.searchsorted(windows.text[order], np.unique(windows.text))])
             step += 1
