@@ -41,8 +41,15 @@ PARSED_SCHEMA = (
 )
 
 
+def _text_keys(value):
+    """The value with mapping keys that JSON has no form for (such as dates) as text."""
+    if isinstance(value, dict):
+        return {k if k is None or isinstance(k, (str, int, float)) else str(k): _text_keys(v) for k, v in value.items()}
+    return [_text_keys(v) for v in value] if isinstance(value, list) else value
+
+
 def _json(value) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=str)
+    return json.dumps(_text_keys(value), ensure_ascii=False, separators=(",", ":"), default=str)
 
 
 def rule_value(value) -> str | None:
@@ -99,7 +106,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 doc = yaml.safe_load(body if body is not None else "")
                 parsed = True
-            except yaml.YAMLError:
+            except (yaml.YAMLError, ValueError, TypeError, RecursionError):  # also values like 30 February
                 doc, parsed = None, False
             error = "invalid_yaml" if not parsed else _check(doc)
             out.append({

@@ -9,11 +9,13 @@ re-raised, which stops the stages after it.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -22,7 +24,7 @@ from strata.operators import audit
 from strata.operators import cleaning as c
 from strata.operators import metrics as m
 from strata.operators import rules as r
-from strata.sources.csv import add_audit_columns, file_headers, normalize_path, read_group
+from strata.sources.csv import add_audit_columns, file_headers, is_hidden, normalize_path, read_group, read_hidden
 from strata.sources.tables import TableStore
 
 LOG_SCHEMA = "log"
@@ -33,6 +35,8 @@ RULE_TABLE = "pipeline_rules"
 QUARANTINE_SCHEMA = "quarantine"
 GOLD_SCHEMA = "gold"
 DEFAULT_BRONZE_SCHEMA = "bronze"
+#: Landing files listed and loaded at a time.
+FILES_PER_WINDOW = 1000
 
 
 @dataclass(frozen=True)
@@ -106,17 +110,22 @@ def log_failure(store: TableStore, run: audit.RunContext, stage: str, exc: Excep
     import traceback
 
     spark = store.spark
-    trace = "".join(traceback.format_exception(type(exc), exc, exc.__traceback__))
+
+    def trace(error: BaseException | None) -> Column:
+        """The error's own trace; the errors behind it have columns of their own."""
+        text = "".join(traceback.format_exception(type(error), error, error.__traceback__, chain=False)) if error else None
+        return truncate_text(F.lit(text).cast("string"), audit.TEXT_LIMIT)
+
     frame = traceback.extract_tb(exc.__traceback__)[-1] if exc.__traceback__ else None
     err = spark.createDataFrame([(type(exc).__name__, str(exc))], "error_type string, message string")
     rows = audit.error_rows(err, run, stage, F.col("error_type"), F.col("message")).withColumns({
-        "traceback": truncate_text(F.lit(trace), audit.TEXT_LIMIT),
+        "traceback": trace(exc), "cause_traceback": trace(exc.__cause__), "context_traceback": trace(exc.__context__),
         "file": F.lit(frame.filename if frame else None).cast("string"),
         "line": F.lit(str(frame.lineno) if frame else None).cast("string"),
         "function": F.lit(frame.name if frame else None).cast("string"),
     })
     store.append_evolve(rows, LOG_SCHEMA, ERROR_LOG)
-    log_runs(store, audit.single_run_row(spark, run, audit.FAILED, info=info, error_message=str(exc)[: audit.TEXT_LIMIT]))
+    log_runs(store, audit.single_run_row(spark, run, audit.FAILED, info=info, error_message=str(exc)))
 
 
 # -- configuration ------------------------------------------------------------
@@ -168,36 +177,55 @@ def loaded_paths(store: TableStore, target: FeedTarget) -> DataFrame | None:
 
 
 def ingest_bronze(store: TableStore, target: FeedTarget, manifest: DataFrame, types: dict[str, DataType] | None = None,
-                  skip_loaded: bool = True) -> list[str]:
+                  skip_loaded: bool = True) -> int:
     """Append the landing files of ``manifest`` to the feed's bronze table.
 
     ``manifest`` has ``path`` (where to read), ``recorded_path`` (the path
     kept as lineage) and ``loaded_at`` (load time text). Files already in
     bronze are skipped by path unless ``skip_loaded`` is false. Files are
-    appended in load-time order, grouped by header layout: consecutive files
-    with the same header go in one job. Columns first seen in a later file
-    are added to the table; a type change fails the load. Returns the
-    recorded paths loaded.
+    appended in load-time order, in windows of ``FILES_PER_WINDOW``, so the
+    driver never holds more paths than that; neighbouring files with the same
+    header go in one job. Columns first seen in a later file are added to the
+    table; a type change fails the load. Returns the number of files loaded.
     """
     spark = store.spark
-    todo = manifest
+    todo = manifest.select("path", "recorded_path", "loaded_at")
     done = loaded_paths(store, target) if skip_loaded else None
     if done is not None:
-        todo = todo.join(done, "recorded_path", "left_anti")
-    headed = file_headers(todo).join(todo, "path")
-    layouts = headed.groupBy("header").agg(
-        F.min(F.struct("loaded_at", "recorded_path")).alias("_first"), F.collect_list("path").alias("paths")
-    ).orderBy("_first").collect()
-    loaded: list[str] = []
-    for layout in layouts:
-        header, paths = list(layout["header"]), list(layout["paths"])
-        rows = read_group(spark, paths, header, types or {}, strict=True)
-        files = todo.select(normalize_path(F.col("path")).alias("_file"), "recorded_path", "loaded_at")
-        rows = rows.withColumn("_file", normalize_path(F.col("_file"))).join(files, "_file")
-        bronze = add_audit_columns(rows.drop("_file"), F.col("recorded_path"), F.col("loaded_at")).drop("recorded_path", "loaded_at")
-        store.append_evolve(bronze, target.bronze_schema, target.bronze_table)
-        loaded.extend(paths)
-    return loaded
+        todo = todo.join(done, "recorded_path", "left_anti").select(todo.columns)
+    todo, loaded, last = todo.checkpoint(eager=True), 0, None
+    order = F.struct("loaded_at", "recorded_path")
+    while True:
+        left = todo if last is None else todo.where(order > F.struct(*map(F.lit, last)))
+        window = left.orderBy("loaded_at", "recorded_path").limit(FILES_PER_WINDOW)
+        files = file_headers(window).join(window, "path").orderBy("loaded_at", "recorded_path").collect()
+        if not files:
+            return loaded
+        for header, group in groupby(files, key=lambda f: list(f["header"])):
+            append_files(store, target, header, [(f["path"], f["recorded_path"], f["loaded_at"]) for f in group], types or {})
+        loaded, last = loaded + len(files), (files[-1]["loaded_at"], files[-1]["recorded_path"])
+
+
+def append_files(store: TableStore, target: FeedTarget, header: list[str], files: list[tuple[str, str, str]],
+                 types: dict[str, DataType]) -> None:
+    """Append files (path, recorded path, load time) with one header, whatever their names."""
+    spark = store.spark
+    listed = spark.createDataFrame(files, "path string, recorded_path string, loaded_at string")
+    hidden = listed.where(is_hidden(F.col("path")))
+    shown = [row["path"] for row in listed.where(~is_hidden(F.col("path"))).collect()]
+    parts = [read_group(spark, [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in shown], header, types, strict=True)] if shown else []
+    if len(shown) < len(files):
+        parts.append(read_hidden(hidden, header, types))
+    for rows in parts:
+        joined = rows.withColumn("_file", normalize_path(F.col("_file"))).join(
+            F.broadcast(listed.withColumn("_file", normalize_path(F.col("path")))), "_file")
+        bronze = add_audit_columns(joined.drop("_file", "path"), F.col("recorded_path"), F.col("loaded_at"))
+        store.append_evolve(bronze.drop("recorded_path", "loaded_at"), target.bronze_schema, target.bronze_table)
+
+
+def log_skipped(store: TableStore, run: audit.RunContext, target: FeedTarget, reason: str) -> None:
+    """Note in the run log that a configured table was left out, and why."""
+    log_runs(store, audit.single_run_row(store.spark, run, audit.SUCCESS, info={"table": target.table, "skipped": reason}))
 
 
 # -- silver -------------------------------------------------------------------
@@ -225,6 +253,8 @@ def refine_silver(store: TableStore, targets: list[FeedTarget], run: audit.RunCo
     results = []
     for target in targets:
         if not target.silver_schema or not target.silver_table or target.cleaner not in CLEANERS:
+            reason = "no silver table is configured" if target.cleaner in CLEANERS else f"unknown cleaner {target.cleaner}"
+            log_skipped(store, run, target, reason)
             continue
         try:
             res = refine_table(store, target)
@@ -284,12 +314,18 @@ def run_medallion(store: TableStore, docs: DataFrame, manifests: dict[str, DataF
     targets = feed_targets(rules, source)
     ingest = new_run(spark, "landing_to_raw", environment)
     for target in targets:
-        if target.table in manifests:
-            try:
-                ingest_bronze(store, target, manifests[target.table], (types or {}).get(target.table))
-            except Exception as exc:
-                log_failure(store, ingest, f"bronze_{target.table}", exc)
-                raise
+        if target.table not in manifests:
+            log_skipped(store, ingest, target, "no landing files are given")
+            continue
+        try:
+            files = ingest_bronze(store, target, manifests[target.table], (types or {}).get(target.table))
+            exists = store.exists(target.bronze_schema, target.bronze_table)
+            rows = store.read(target.bronze_schema, target.bronze_table).count() if exists else 0
+        except Exception as exc:
+            log_failure(store, ingest, f"bronze_{target.table}", exc, info={"table": target.table})
+            raise
+        log_runs(store, audit.single_run_row(spark, ingest, audit.SUCCESS, info={"table": target.table, "files": files, "records_after": rows},
+                                             records_processed=rows))
     refine_silver(store, targets, new_run(spark, "raw_to_refined", environment))
     publish_gold(store, targets, new_run(spark, "refined_to_metrics", environment))
     return store.read(GOLD_SCHEMA, "monthly_metrics")
@@ -301,8 +337,8 @@ def upsert_silver(store: TableStore, target: FeedTarget, increment: DataFrame) -
     The increment is cleaned on its own; rows equal (NULL-safe, lineage
     ignored) to a row already in silver are dropped, the rest are appended
     with their own lineage, so silver stays equal to a full rebuild. Rejected
-    rows of the increment are appended to the quarantine table. Merging the
-    same increment twice adds nothing.
+    rows of the increment go to the quarantine table, unless it has them from
+    an earlier merge. Merging the same increment twice adds nothing to either.
     """
     spec = CLEANERS[target.cleaner](target)
     fresh, rejected = c.split_clean(increment, spec, materialize=lambda d: d.checkpoint(eager=True))
@@ -316,17 +352,37 @@ def upsert_silver(store: TableStore, target: FeedTarget, increment: DataFrame) -
     on_new = [fresh[v].eqNullSafe(seen[v]) for v in values]
     added = fresh.join(seen, on_new, "left_anti").checkpoint(eager=True)
     store.append_evolve(added, target.silver_schema, target.silver_table)
+    if store.exists(QUARANTINE_SCHEMA, target.table):
+        known = store.read(QUARANTINE_SCHEMA, target.table)
+        same = [rejected[x].eqNullSafe(known[x]) for x in rejected.columns if x in known.columns]
+        rejected = rejected.join(known, same, "left_anti").checkpoint(eager=True)
     store.append_evolve(rejected, QUARANTINE_SCHEMA, target.table)
     return store.read(target.silver_schema, target.silver_table)
 
 
+def quarantine_feed(store: TableStore, feed: DataFrame, spec: c.CleaningSpec) -> DataFrame:
+    """Write the rows that silver rejects to the feed's quarantine table and return that.
+
+    How many rows were only removed as repeats is logged apart, as ``duplicates``.
+    """
+    silver, rejected = c.split_clean(feed, spec, materialize=lambda d: d.checkpoint(eager=True))
+    store.overwrite(rejected, QUARANTINE_SCHEMA, spec.name)
+    written = store.read(QUARANTINE_SCHEMA, spec.name)
+    before, kept, quarantined = feed.count(), silver.count(), written.count()
+    run = new_run(store.spark, "quarantine", "dev")
+    log_runs(store, audit.single_run_row(store.spark, run, audit.SUCCESS, records_processed=quarantined, info={
+        "table": spec.name, "records_before": before, "quarantined": quarantined, "duplicates": before - kept - quarantined}))
+    return written
+
+
 def sync_snapshot(store: TableStore, schema: str, table: str, snapshot: DataFrame, key: str,
                   attrs: list[str]) -> DataFrame:
     """Replace a keyed table by a newer snapshot and report each key's change.
 
-    Both sides keep one row per key (the greatest attribute tuple). The
-    report (insert, delete, update or unchanged) is materialised before the
-    table is replaced; an empty snapshot leaves the table untouched.
+    Both sides keep one row per key (the greatest attribute tuple), with the
+    snapshot's other columns. The report (insert, delete, update or unchanged)
+    is materialised before the table is replaced; an empty snapshot leaves the
+    table untouched and reports nothing.
     """
     from strata.operators.analytics import snapshot_diff
 
@@ -334,8 +390,11 @@ def sync_snapshot(store: TableStore, schema: str, table: str, snapshot: DataFram
         current = store.read(schema, table)
     else:
         current = store.spark.createDataFrame([], snapshot.select(key, *attrs).schema)
-    report = snapshot_diff(current, snapshot, key, attrs).checkpoint(eager=True)
-    if not snapshot.isEmpty():
-        best = snapshot.groupBy(key).agg(F.max(F.struct(*attrs)).alias("_v"))
-        store.overwrite(best.select(key, *[F.col(f"_v.{a}").alias(a) for a in attrs]), schema, table)
+    report = snapshot_diff(current, snapshot, key, attrs)
+    if snapshot.isEmpty():
+        return report.where("false")
+    report = report.checkpoint(eager=True)
+    rest = [x for x in snapshot.columns if x != key and x not in attrs]
+    best = snapshot.groupBy(key).agg(F.max(F.struct(*attrs, *rest)).alias("_v"))
+    store.overwrite(best.select(*[F.col(x if x == key else f"_v.{x}").alias(x) for x in snapshot.columns]), schema, table)
     return report

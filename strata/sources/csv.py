@@ -13,6 +13,7 @@ import csv
 import io
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,8 @@ LOAD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8"}
 
 
-def _open(path: str):
+def open_text(path: str) -> io.TextIOBase:
+    """A text file of the local or a shared file system, opened where this runs."""
     if "://" in path and not path.startswith("file:"):
         from pyarrow import fs
 
@@ -52,7 +54,7 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         headers = []
         for path in pdf["path"]:
-            with _open(path) as fh:
+            with open_text(path) as fh:
                 first = next(csv.reader(fh), [])
             headers.append(first)
         yield pd.DataFrame({"path": pdf["path"], "header": headers})
@@ -160,12 +162,47 @@ def add_audit_columns(df: DataFrame, path: str | Column, loaded_at: datetime | s
 
 
 def normalize_path(col: Column) -> Column:
-    """Plain path of a ``file:`` URI (as ``_metadata.file_path`` gives it); other URIs unchanged."""
-    decoded = F.url_decode(col)
-    return F.regexp_replace(decoded, r"^file:(//)?(?=/)", "")
+    """Plain path of a ``file:`` URI (as ``_metadata.file_path`` gives it).
 
+    Only URIs are decoded, in which ``+`` stands for itself; a plain path may
+    hold ``%`` and ``+`` as they are. URIs of other file systems keep their
+    scheme.
+    """
+    decoded = F.url_decode(F.regexp_replace(col, r"\+", "%2B"))
+    return F.when(col.rlike("^[A-Za-z][A-Za-z0-9+.-]*:/"), without_scheme(decoded)).otherwise(col)
+
+
+def without_scheme(col: Column) -> Column:
+    """Plain path of a ``file:`` path that is not encoded (as the ``binaryFile`` source gives it)."""
+    return F.regexp_replace(col, r"^file:(//)?(?=/)", "")
+
+
+def is_hidden(path: Column) -> Column:
+    """Whether Spark's file sources pass over a file because of its name."""
+    return base_name(path).rlike("^[_.]")
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, modified)`` of every file below ``root``; file contents are not read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return listing.select(normalize_path(F.col("path")).alias("path"), F.col("modificationTime").alias("modified"))
+
+def read_hidden(files: DataFrame, header: list[str], types: dict[str, DataType]) -> DataFrame:
+    """As a strict :func:`read_group` for ``files(path)`` that Spark's own reader passes over.
+
+    Their records are read in tasks and parsed with the same options, but an
+    empty text in quotes is NULL as well.
+    """
+    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for path in (path for pdf in batches for path in pdf["path"]):
+            with open_text(path) as fh:
+                rows = csv.reader(fh)
+                next(rows, None)
+                while chunk := list(islice(rows, 10_000)):
+                    texts = []
+                    for row in chunk:
+                        out = io.StringIO()
+                        csv.writer(out, lineterminator="").writerow(row)
+                        texts.append(out.getvalue())
+                    yield pd.DataFrame({"_file": path, "record": texts})
+
+    ship_by_value(__name__)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _schema_for(header, types).fields)
+    found = files.select("path").mapInPandas(records, "_file string, record string")
+    row = F.from_csv("record", schema, {"escape": '"', "multiLine": "true", "mode": "FAILFAST"})
+    return found.select(row.alias("row"), "_file").select("row.*", "_file")

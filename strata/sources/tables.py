@@ -4,7 +4,9 @@ A table is ``<prefix><schema>.<name>`` in the catalog; its files live under
 ``<root>/<schema>/<name>/<version>``. Appends add files to the current
 version. An overwrite writes a complete new version and then repoints the
 table with ``ALTER TABLE ... SET LOCATION``, so readers never see a half
-written table and a failed job leaves the old rows in place. Previous
+written table and a failed job leaves the old rows in place. Only when stored
+columns change or go is the table dropped and registered again, which takes a
+moment after the new version is complete. Previous
 versions stay on disk for a retention job to clear.
 """
 
