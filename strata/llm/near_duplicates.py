@@ -194,11 +194,13 @@ def near_duplicate_groups(
     sets = add_shingle_sets(texts.join(scores.select("id"), "id", "left_semi").dropDuplicates(["id"]), "text", size).drop("text").checkpoint()
 
     def stars(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-        """Pairs of each bucket's hub, the row with the highest score, and its other rows."""
-        best = hubs.groupBy("bucket").agg(F.max_by("id", F.struct("score", F.negative("id"))).alias("hub"))
-        return rows.join(best, "bucket").where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+        """Pairs of each bucket's hub, the row with the highest score, and its rows of other groups."""
+        best = hubs.groupBy("bucket").agg(F.max_by(F.struct("id", "root"), F.struct("score", F.negative("id"))).alias("hub"))
+        found = rows.join(best, "bucket").where("root <> hub.root")
+        return found.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
 
-    links = confirmed(stars(members, members), sets, percent).checkpoint()
+    alone = members.withColumn("root", F.col("id"))
+    links = confirmed(stars(alone, alone), sets, percent).checkpoint()
     small = True
     while True:
         roots = connected(links)
@@ -213,7 +215,7 @@ def near_duplicate_groups(
             one = grouped.where(F.col("size") <= SMALL_BUCKET).select("bucket", F.col("id").alias("a"), F.col("root").alias("one"))
             other = one.select("bucket", F.col("a").alias("b"), F.col("one").alias("other"))
             pairs = pairs.union(one.join(other, "bucket").where("a < b and one <> other").select("a", "b").distinct())
-        more = confirmed(pairs, sets, percent).checkpoint()
+        more = confirmed(pairs, sets, percent).checkpoint()  # each joins two groups, so this ends
         if more.isEmpty():
             break
         links, small = links.union(more).checkpoint(), False

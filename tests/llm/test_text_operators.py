@@ -138,8 +138,9 @@ def brute_groups(texts, size, percent):
     return group, {key: len(found) for key, found in sets.items()}
 
 
-def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 10)
+@pytest.mark.parametrize("small", [0, 10])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, small):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small)
     draw = np.random.default_rng(2)
     texts = list(ODD)
     for size in (80, 150, 300):
