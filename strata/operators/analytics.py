@@ -71,16 +71,15 @@ def customer_months(sales: DataFrame) -> DataFrame:
     """One row per customer and month with sales, with the month's revenue and the first month."""
     per = dated(sales).groupBy("customer_id", "year", "month").agg(exact_sum("revenue").alias("_rev"))
     per = per.withColumn("_m", _month_index(F.col("year"), F.col("month")))
-    first = per.groupBy("customer_id").agg(F.min("_m").alias("_first"))
-    return per.join(first, "customer_id")
+    return per.withColumn("_first", F.min("_m").over(Window.partitionBy("customer_id")))
 
 
 def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     """Share of each monthly cohort of first-time buyers still buying N months later."""
     cm = customer_months(sales).withColumn("month_offset", (F.col("_m") - F.col("_first")).cast("int"))
     per = cm.groupBy("_first", "month_offset").agg(F.count("*").alias("customers"))
-    size = per.where(F.col("month_offset") == 0).select("_first", F.col("customers").alias("cohort_size"))
-    out = per.join(size, "_first")
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("customers"))).over(Window.partitionBy("_first"))
+    out = per.withColumn("cohort_size", size)
     cohort = F.make_date((F.col("_first") / 12).cast("int"), (F.col("_first") % 12 + 1).cast("int"), F.lit(1))
     return out.select(
         cohort.alias("cohort_month"), "month_offset", "customers", "cohort_size",
@@ -205,9 +204,8 @@ def yearly_lapse_rates(sales: DataFrame) -> DataFrame:
 
 def monthly_revenue_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Monthly revenue over every calendar month (0 without sales) with growth."""
-    rev = monthly_revenue(sales)
-    months = calendar.select("year", "month").unionByName(rev.select("year", "month")).distinct()
-    full = months.join(rev, ["year", "month"], "left").withColumn(
+    months = calendar.select("year", "month").distinct()
+    full = months.join(monthly_revenue(sales), ["year", "month"], "full_outer").withColumn(
         "monthly_revenue", F.coalesce(F.col("monthly_revenue"), F.lit(0.0))
     )
     return with_growth(full).select("year", "month", "monthly_revenue", "prev_month_revenue", "mom_growth_rate")
@@ -271,14 +269,16 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str, attrs: list[str]) ->
 
 
 def orphan_foreign_keys(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales key values missing from their dimension, with row counts and revenue."""
-    def orphans(col: str, dim: DataFrame) -> DataFrame:
-        per = sales.groupBy(col).agg(F.count("*").alias("n_rows"), exact_sum("revenue").alias("_rev"))
-        ids = dim.select(col).distinct()
-        miss = per.join(ids, col, "left_anti")
-        return miss.select(
-            F.lit(col).alias("key_column"), F.col(col).alias("key_value"), "n_rows", money(F.col("_rev")).alias("revenue")
-        )
+    """Sales key values missing from their dimension, with row counts and revenue.
 
-    return orphans("customer_id", customers).unionByName(orphans("product_id", products))
+    Each sale counts once under either key, so one aggregation serves both.
+    """
+    def keys(*columns: str) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).alias("key_value")) for c in columns]))
 
+    per = sales.select("revenue", keys("customer_id", "product_id")).groupBy("key_column", "key_value").agg(
+        F.count("*").alias("n_rows"), exact_sum("revenue").alias("_rev")
+    )
+    known = customers.select(keys("customer_id")).union(products.select(keys("product_id")))
+    missing = per.join(known, ["key_column", "key_value"], "left_anti")
+    return missing.select("key_column", "key_value", "n_rows", money(F.col("_rev")).alias("revenue"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_date
@@ -120,19 +120,16 @@ def quarantine_error_rows(rejected: DataFrame, run: RunContext, table: str) -> D
     )
 
 
-def failed_runs(run_log: DataFrame) -> DataFrame:
-    """One row per run id with its start time and whether any row failed."""
-    return run_log.groupBy("run_id").agg(
-        F.max(F.col("status").isin(*FAILURE_STATUSES).cast("int")).alias("_failed"),
-    )
+def runs_by(run_log: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """One row per ``keys`` and run id; ``_failed`` is 1 if any row of the run failed, under whatever keys."""
+    failed = F.max(F.col("status").isin(*FAILURE_STATUSES).cast("int"))
+    runs = run_log.groupBy(*keys, "run_id").agg(*aggregates, F.coalesce(failed, F.lit(0)).alias("_failed"))
+    return runs.withColumn("_failed", F.max("_failed").over(Window.partitionBy("run_id")))
 
 
 def latest_run_status(run_log: DataFrame) -> DataFrame:
     """Per pipeline and environment: the latest run, its outcome and run counts."""
-    runs = run_log.groupBy("pipeline_name", "environment", "run_id").agg(
-        F.max("start_time").alias("start_time"),
-        F.max(F.col("status").isin(*FAILURE_STATUSES).cast("int")).alias("_failed"),
-    )
+    runs = runs_by(run_log, ["pipeline_name", "environment"], F.max("start_time").alias("start_time"))
     agg = runs.groupBy("pipeline_name", "environment").agg(
         F.max(F.struct("start_time", "run_id", "_failed")).alias("_last"),
         F.max(F.when(F.col("_failed") == 0, F.col("start_time"))).alias("last_success_start"),
@@ -152,11 +149,7 @@ def run_failure_summary(run_log: DataFrame) -> DataFrame:
     from strata.functions.money import round_ratio
 
     dur = F.unix_micros("end_time") - F.unix_micros("start_time")
-    runs = run_log.groupBy("pipeline_name", "run_id").agg(
-        F.min("start_time").alias("_start"),
-        F.max(F.col("status").isin(*FAILURE_STATUSES).cast("int")).alias("_failed"),
-        F.max(dur).alias("_dur"),
-    )
+    runs = runs_by(run_log, ["pipeline_name"], F.min("start_time").alias("_start"), F.max(dur).alias("_dur"))
     month = F.trunc(utc_date(F.col("_start")), "month")
     agg = runs.groupBy("pipeline_name", month.alias("month")).agg(
         F.count("*").alias("runs"), F.sum("_failed").cast("bigint").alias("failed_runs"), F.max("_dur").alias("_dur"),

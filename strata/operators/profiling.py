@@ -33,19 +33,15 @@ def key_format_violations(feed: DataFrame, table_name: str, rules: list[tuple[st
             F.count_distinct(F.when(bad, c)).alias(f"_dinv{i}"),
             F.min(F.when(bad, c)).alias(f"_s{i}"),
         ]
-    agg = feed.agg(*exprs)
-    parts = [
-        agg.select(
+    rows = [
+        F.struct(
             F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(role).alias("role"),
             "n_rows", F.col(f"_null{i}").alias("n_null"), F.col(f"_inv{i}").alias("n_invalid"),
             F.col(f"_dinv{i}").alias("n_distinct_invalid"), F.col(f"_s{i}").cast("string").alias("sample_invalid"),
         )
         for i, (column, role, _p) in enumerate(rules)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return feed.agg(*exprs).select(F.inline(F.array(*rows)))
 
 
 def duplicate_profile(feed: DataFrame, table_name: str, key: str | None) -> DataFrame:
@@ -53,22 +49,21 @@ def duplicate_profile(feed: DataFrame, table_name: str, key: str | None) -> Data
     values = [c for c in feed.columns if c not in LINEAGE]
     by_row = feed.groupBy(*feed.columns).agg(F.count("*").alias("_n"))
     by_val = by_row.groupBy(*values).agg(F.sum("_n").alias("_n"), F.count("*").alias("_rows"))
-    totals = by_val.agg(
-        F.sum("_n").alias("rows"), F.sum("_rows").alias("_distinct_rows"), F.count("*").alias("_distinct_values")
-    )
+    sums = [F.sum("_n").alias("_n"), F.sum("_rows").alias("_rows")]
     if key is None:
-        keys = by_val.agg(F.lit(0).cast("bigint").alias("distinct_keys"), F.lit(0).cast("bigint").alias("repeated_keys"))
+        keyed, per_key = F.lit(False), by_val.agg(*sums, F.count("*").alias("_variants"))
     else:
-        per_key = by_val.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_variants"))
-        keys = per_key.agg(
-            F.count("*").alias("distinct_keys"), F.count(F.when(F.col("_variants") >= 2, 1)).alias("repeated_keys")
-        )
-    t = totals.select(
-        F.lit(table_name).alias("table_name"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.col("rows") - F.col("_distinct_rows"), F.lit(0)).cast("bigint").alias("exact_repeats"),
-        F.coalesce(F.col("rows") - F.col("_distinct_values"), F.lit(0)).cast("bigint").alias("reloads"),
+        keyed, per_key = F.col(key).isNotNull(), by_val.groupBy(key).agg(*sums, F.count("*").alias("_variants"))
+    totals = per_key.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("_n", "_rows", "_variants")],
+        F.count(F.when(keyed, 1)).alias("distinct_keys"),
+        F.count(F.when(keyed & (F.col("_variants") >= 2), 1)).alias("repeated_keys"),
+    )
+    return totals.select(
+        F.lit(table_name).alias("table_name"), F.col("_n").alias("rows"),
+        (F.col("_n") - F.col("_rows")).alias("exact_repeats"), (F.col("_n") - F.col("_variants")).alias("reloads"),
+        "distinct_keys", "repeated_keys",
     )
-    return t.join(keys.withColumn("table_name", F.lit(table_name)), "table_name")
 
 
 def date_format_profile(feed: DataFrame, column: str = "order_date") -> DataFrame:

@@ -36,3 +36,12 @@ def test_load_range_is_pushed_into_the_scan(spark):
 def test_ranking_avoids_single_partition_exchange(spark):
     plan = plan_of(reports.rfm_scores(spark, data_dir("sf0.01")))
     assert "SinglePartition" not in plan
+
+
+def test_sales_are_scanned_once(spark):
+    source = data_dir("sf0.01")
+    for job in (
+        reports.customer_cohort_retention, reports.new_vs_returning_monthly, reports.monthly_revenue_calendar, reports.orphan_foreign_keys,
+        reports.key_format_violations, reports.duplicate_profile,
+    ):
+        assert plan_of(job(spark, source)).count("/order_feed") == 1, job.__name__
