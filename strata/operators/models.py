@@ -8,27 +8,37 @@ than with a single machine.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import exact_sum
+from strata.operators.analytics import latest_by_id
 from strata.operators.metrics import dated
 
 LAPSE_FEATURES = (
     "orders_in_year", "revenue_in_year", "months_active", "orders_before", "revenue_before",
-    "recency_days", "tenure_days", "avg_order_value",
+    "recency_days", "tenure_days", "avg_order_value", "signed_up_days",
 )
 
 
-def lapse_features(sales: DataFrame, year: int) -> DataFrame:
-    """Features of customers with a sale in ``year``, from sales dated up to its end only."""
+def customer_attributes(customers: DataFrame, year: int) -> DataFrame:
+    """Customer group and days since signing up, from the latest extract loaded by the end of ``year``."""
+    known = customers.where(F.substring("ctrl_timestamp", 1, 4) <= str(year))
+    latest = latest_by_id(known, "customer_id", ["segment", "signup_date"])
+    signed_up = F.datediff(F.lit(dt.date(year, 12, 31)), "signup_date")
+    return latest.select("customer_id", F.col("segment").alias("customer_group"), signed_up.alias("signed_up_days"))
+
+
+def lapse_features(sales: DataFrame, customers: DataFrame, year: int) -> DataFrame:
+    """Features of customers with a sale in ``year``, from sales and customer extracts up to its end only."""
     end = dt.date(year, 12, 31)
     d = dated(sales).where(F.col("order_date") <= F.lit(end))
     in_year = F.col("year") == year
@@ -42,48 +52,43 @@ def lapse_features(sales: DataFrame, year: int) -> DataFrame:
         F.datediff(F.lit(end), F.min("order_date")).alias("tenure_days"),
     ).where(F.col("orders_in_year") > 0)
     per = per.withColumn("avg_order_value", F.col("revenue_in_year") / F.col("orders_in_year"))
+    per = per.join(customer_attributes(customers, year), "customer_id", "left")
     logged = {c: F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) for c in LAPSE_FEATURES}
-    return per.select("customer_id", *[v.alias(k) for k, v in logged.items()]).withColumn("year", F.lit(year))
-
-
-def lapse_labels(sales: DataFrame, year: int) -> DataFrame:
-    """``(customer_id, label)``: 1 when the customer has no sale in ``year + 1``."""
-    nxt = dated(sales).where(F.col("year") == year + 1).select("customer_id").distinct().withColumn("_next", F.lit(1))
-    return lapse_features(sales, year).select("customer_id").join(nxt, "customer_id", "left").select(
-        "customer_id", F.when(F.col("_next").isNull(), 1.0).otherwise(0.0).alias("label")
-    )
+    group = F.coalesce("customer_group", F.lit("unknown")).alias("customer_group")
+    return per.select("customer_id", group, *[v.alias(k) for k, v in logged.items()]).withColumn("year", F.lit(year))
 
 
 def lapse_pipeline() -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(LAPSE_FEATURES), outputCol="raw_features")
+    index = StringIndexer(inputCol="customer_group", outputCol="group_index", handleInvalid="keep")
+    one_hot = OneHotEncoder(inputCol="group_index", outputCol="group_vector")
+    assembler = VectorAssembler(inputCols=[*LAPSE_FEATURES, "group_vector"], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[assembler, scaler, lr])
+    return Pipeline(stages=[index, one_hot, assembler, scaler, lr])
 
 
-def training_set(sales: DataFrame, years: list[int]) -> DataFrame:
-    out = None
-    for y in years:
-        part = lapse_features(sales, y).join(lapse_labels(sales, y), "customer_id")
-        out = part if out is None else out.unionByName(part)
-    return out
+def training_set(sales: DataFrame, customers: DataFrame, years: list[int]) -> DataFrame:
+    """Features of each year's customers, with ``label`` 1 for those without a sale in the year after."""
+    buyers = dated(sales).select("customer_id", (F.col("year") - 1).alias("year"), F.lit(0.0).alias("label")).distinct()
+    features = reduce(DataFrame.unionByName, [lapse_features(sales, customers, year) for year in years])
+    return features.join(buyers, ["customer_id", "year"], "left").fillna(1.0, ["label"])
 
 
-def fit_lapse_model(sales: DataFrame, train_years: list[int], eval_year: int | None = None) -> tuple[PipelineModel, float | None]:
-    """Fit on ``train_years``; AUC on ``eval_year`` (labels from the year after it) when given."""
-    auc = None
+def fit_lapse_model(
+    sales: DataFrame, customers: DataFrame, train_years: list[int], eval_year: int | None = None
+) -> tuple[PipelineModel, float | None]:
+    """Fit on ``train_years``; AUC on ``eval_year``, one of them, of a model fitted on the years before it."""
+    examples, auc = training_set(sales, customers, train_years).checkpoint(), None
     if eval_year is not None:
-        held = lapse_pipeline().fit(training_set(sales, [y for y in train_years if y < eval_year]))
-        scored = held.transform(training_set(sales, [eval_year]))
+        scored = lapse_pipeline().fit(examples.where(F.col("year") < eval_year)).transform(examples.where(F.col("year") == eval_year))
         if scored.select("label").distinct().count() == 2:
             auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    model = lapse_pipeline().fit(training_set(sales, train_years))
-    return model, auc
+    return lapse_pipeline().fit(examples), auc
 
 
-def score_lapse(model: PipelineModel, sales: DataFrame, year: int) -> DataFrame:
+def score_lapse(model: PipelineModel, sales: DataFrame, customers: DataFrame, year: int) -> DataFrame:
     """``(customer_id, p_lapse)`` for customers with a sale in ``year``."""
-    scored = model.transform(lapse_features(sales, year))
+    scored = model.transform(lapse_features(sales, customers, year))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("p_lapse"))
 
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import models
-from strata.plans.silver import silver_sales
+from strata.plans.silver import silver_customers, silver_sales
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,13 +31,14 @@ def lapse_risk_model(spark: SparkSession, source_dir: str, model_dir: str | None
     year, so no sale dated after ``score_year`` is used. The AUC on the last
     training year, fitted on the years before it, is stored with the model.
     """
-    sales = silver_sales(spark, source_dir)
-    model, auc = models.fit_lapse_model(sales, list(train_years), eval_year=max(train_years))
+    sales = silver_sales(spark, source_dir).select("customer_id", "order_id", "order_date", "revenue").checkpoint()
+    customers = silver_customers(spark, source_dir).select("customer_id", "segment", "signup_date", "ctrl_timestamp").checkpoint()
+    model, auc = models.fit_lapse_model(sales, customers, list(train_years), eval_year=max(train_years))
     target = model_dir or f"{shared_folder(spark)}/models/lapse-{uuid.uuid4().hex[:12]}"
     model.write().overwrite().save(target)
     spark.createDataFrame([(json.dumps({"auc": auc, "train_years": list(train_years), "score_year": score_year}),)],
                           "metrics string").coalesce(1).write.mode("overwrite").text(f"{target}/evaluation")
-    return models.score_lapse(model, sales, score_year)
+    return models.score_lapse(model, sales, customers, score_year)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
