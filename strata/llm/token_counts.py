@@ -30,7 +30,7 @@ MARK = "▁"
 #: Stretches between which no piece reaches: marks with the word after them, and line ends.
 STRETCH = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Stretches and pairs of pieces remembered in a task.
-REMEMBERED = 100_000
+REMEMBERED = 400_000
 
 
 class PrefixCounter:
@@ -46,7 +46,11 @@ class PrefixCounter:
         }
         if model.encode("a  Å", out_type=str)[0][0] != MARK or any(MARK in p.lstrip(MARK) or "\n" in p for p in self.score):
             raise ValueError(f"{model_file} does not mark words in the supported way")
-        self.longest = max(map(len, self.score), default=1)
+        ends: dict[str, set[int]] = {}
+        for piece in self.score:
+            ends.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        #: The lengths that pieces with these last three characters have, longest first.
+        self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in ends.items()}
         self.stretches: dict[str, bytes] = {}
         self.follows: dict[tuple[str, str], bool] = {}
 
@@ -72,21 +76,26 @@ class PrefixCounter:
 
     def steps(self, stretch: str) -> bytes:
         """By how much each character of a stretch changes the count, as signed bytes."""
-        size = len(stretch)
-        last, counts = [""] * (size + 1), [0] * (size + 1)
-        score, follows = self.score, self.follows
-        for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
+        last, counts, steps = [""], [0], bytearray()
+        score, follows, lengths = self.score, self.follows, self.lengths
+        for end in range(1, len(stretch) + 1):
+            for length in lengths.get(stretch[max(0, end - 3):end], (2, 1)):
+                start = end - length
+                if start < 0:
+                    continue
                 piece = stretch[start:end]
                 if piece in score:
                     before = last[start]
                     fits = follows.get((before, piece))
                     if self.may_follow(before, piece) if fits is None else fits:
-                        last[end], counts[end] = piece, counts[start] + 1
+                        last.append(piece)
+                        counts.append(counts[start] + 1)
                         break
             else:  # a character without a piece is given as its bytes
-                last[end], counts[end] = "", counts[end - 1] + len(stretch[end - 1].encode())
-        return np.diff(counts).astype(np.int8).tobytes()
+                last.append("")
+                counts.append(counts[-1] + len(stretch[end - 1].encode()))
+            steps.append((counts[-1] - counts[-2]) & 255)
+        return bytes(steps)
 
     def counts(self, text: str) -> np.ndarray:
         """Tokens of the first 0, 1, 2, ... characters of ``text``."""
