@@ -10,13 +10,15 @@ sets, and confirmed links are joined to groups.
 In a bucket, all texts are compared with its hub, the one that shares most of
 its bands with other texts, so that a bucket of any size takes one comparison
 for each text. Texts that are then still in different groups are compared with
-each other in small buckets, and with further hubs in large ones.
+each other in small buckets, and with further hubs in large ones. For what
+the hubs leave apart in large buckets, an exact search by the rarest shingles
+finds every pair that can still be linked.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from strata.functions.shipping import ship_by_value
-from strata.llm.columns import add_columns
+from strata.llm.columns import add_columns, pieces
 from strata.llm.words import BASE, Words, lower_case, mix
 from strata.sources.parquet import read_table
 
@@ -36,6 +38,10 @@ ROWS = 5
 MISSED = 1e-6
 #: In buckets up to this size, all texts of different groups are compared with each other.
 SMALL_BUCKET = 40
+#: Counters for how common shingles are.
+COUNTERS = 1 << 20
+#: Texts with one shingle that are compared in one task.
+POSTINGS = 1_000
 PIECE_BYTES = 400_000
 
 
@@ -148,6 +154,70 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(alike("left", "right")).select("a", "b")
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """In how many sets shingles are, by the low bits of their hashes; those that share a counter are added up."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            total += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(COUNTERS, np.int64)
+    out[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different groups that can share ``percent`` percent of their union, and few others.
+
+    ``sets`` has ``id``, ``shingles``, ``root`` and ``members``, the size of the
+    group. With all shingles in one order, the rarest first, the first one that
+    two texts share has at least as many behind it in both as they have to
+    share. So only the head of each text is looked at, and of the smaller text
+    a shorter one, which in texts on one template holds what is their own.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in pieces([whole], "shingles", PIECE_BYTES)):
+            ids, roots, members, shingles = (batch.column(n) for n in ("id", "root", "members", "shingles"))
+            sizes = np.array([len(s) // 8 for s in shingles.to_pylist()], np.int64)
+            values, text = np.frombuffer(b"".join(shingles.to_pylist()), np.uint64), np.repeat(np.arange(len(sizes)), sizes)
+            common = counts.value[(values % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((values, common, text))
+            rest = np.cumsum(sizes)[text] - np.arange(len(text))  # this shingle and those behind it
+            head = np.flatnonzero((100 * rest >= percent * sizes[text]) & (common[order] > 1))
+            at = pa.array(text[head])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(values[order[head]].view(np.int64)), ids.take(at), roots.take(at), members.take(at), pa.array(sizes[text[head]]),
+                pa.array(rest[head]), pa.array(common[order[head]] // POSTINGS + 1),
+            ], ["shingle", "id", "root", "members", "size", "rest", "parts"])
+
+    kinds = ", ".join(f"{n} long" for n in ("shingle", "id", "root", "members", "size", "rest", "parts"))
+    rows = sets.select("id", "root", "members", "shingles").mapInArrow(heads, kinds).checkpoint()
+    # pairs inside the largest group of a shingle's texts are never formed
+    mixed = rows.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("root", F.struct("members", "root")).alias("main"),
+    ).where("low < high").select("shingle", "main")
+    rows = rows.join(mixed, "shingle").withColumn("other", F.col("root") != F.col("main"))
+    small = rows.where(F.col("rest") * (100 + percent) >= 2 * percent * F.col("size")).select(
+        "shingle", F.col("id").alias("a"), F.col("root").alias("one"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"), "parts",
+        F.explode(F.when(F.col("other"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("other"),
+    ).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    large = rows.select(
+        "shingle", F.col("id").alias("b"), F.col("root").alias("two"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b"), "other",
+        F.pmod(F.xxhash64("id"), "parts").alias("part"),
+    )
+    enough = F.least("rest_a", "rest_b") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+    same = [small[n] == large[n] for n in ("shingle", "other", "part")]
+    ordered = F.expr("one <> two and (size_a < size_b or size_a = size_b and a < b)")
+    return small.join(large, [*same, ordered, enough]).select("a", "b").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``id`` and ``root``, the smallest id that links (a, b) lead to, for every id in a link but the roots.
 
@@ -219,6 +289,12 @@ def near_duplicate_groups(
         if more.isEmpty():
             break
         links, small = links.union(more).checkpoint(), False
+    apart = large.select("id", "root").distinct().checkpoint()
+    if not apart.isEmpty():
+        members = roots.groupBy("root").agg((F.count("*") + 1).alias("members"))
+        apart = apart.join(members, "root", "left").fillna(1, "members").join(sets, "id").checkpoint()
+        more = confirmed(rare_shingle_pairs(apart, percent), sets, percent).checkpoint()
+        roots = roots if more.isEmpty() else connected(links.union(more))
     groups = copies.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
         "set_high", "set_low", F.coalesce("root", "first").alias("group"),
     )

@@ -157,6 +157,22 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, small):
     assert {key: row.n_shingles for key, row in found.items()} == sizes
 
 
+def test_pairs_on_one_template_are_linked_in_large_buckets(spark):
+    draw = np.random.default_rng(3)
+    template, texts = [f"w{n}" for n in range(400)], []
+    for number in range(70):
+        places = draw.permutation(78)[:10] * 5 + 1
+        for twin in range(1 + (number < 30)):  # twins have the last two changes in common, which takes them over the threshold
+            words = list(template)
+            for at in [*places[4 * twin:4 * twin + 4], *places[8:]]:
+                words[at:at + 2] = [f"own{number}-{at}", f"more{number}-{at}"]
+            texts.append(" ".join(words))
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(rows(spark, texts)).collect()}
+    group, _ = brute_groups(list(enumerate(texts)), 3, 85)
+    assert 60 <= len(set(group.values())) < len(texts)
+    assert found == group
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(rows(spark, ["x"]).where("false")).count() == 0
 
