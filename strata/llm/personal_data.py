@@ -31,8 +31,8 @@ NUMBERS = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: Characters in a window, and from one window to the next.
-WINDOW, STRIDE = 128, 112
+#: Characters in a window, and from one window to the next; they overlap by twice the length of most spans.
+WINDOW, STRIDE = 128, 64
 STATE, TAGS = 8, len(KINDS) + 1
 #: Windows read together.
 BLOCK = 1024
@@ -238,7 +238,7 @@ def respelled(kind: str, text: str, draw: np.random.Generator) -> str:
 
 
 def examples(texts: list[str], seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Windows with a labelled span at a random place, as it stands or respelled, and windows without any."""
+    """Windows with a labelled span at a random place, whole or cut at an edge, as it stands or respelled, and windows without any."""
     draw, codes, truth = np.random.default_rng(seed), [], []
 
     def add(text: str, spans: list[Span], start: int) -> None:
@@ -257,7 +257,7 @@ def examples(texts: list[str], seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
             for shown in (text[a:b], respelled(kind, text[a:b], draw)):
                 near = left + shown + right
                 known = [(k, s, e) for k, s, e in pattern_spans(near) if e <= len(left) or s >= len(left) + len(shown)]
-                add(near, [*known, (kind, len(left), len(left) + len(shown))], len(left) - int(draw.integers(0, WINDOW - 16)))
+                add(near, [*known, (kind, len(left), len(left) + len(shown))], len(left) - int(draw.integers(4 - len(shown), WINDOW - 4)))
         if text:
             places = [int(draw.integers(0, len(text))), *[m.start() - int(draw.integers(0, WINDOW)) for m in list(re.finditer("[0-9]+", text))[:2]]]
             for place in places:

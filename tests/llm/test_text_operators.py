@@ -313,3 +313,15 @@ def test_personal_data_network_adds_other_spellings(spark):
     clean = personal_data.mask_personal_data(rows(spark, [*texts, made[0]]), tagger).orderBy("doc_id").collect()
     assert "<phone>" in clean[0].text and clean[1].text is None and "<email>" in clean[-1].text
     assert personal_data.train(["nothing here", ""]) is None
+
+
+def test_personal_data_is_found_whole_at_every_place_in_a_window():
+    draw = np.random.default_rng(10)
+    word = lambda: "".join(draw.choice(list("aeinrst"), 6))
+    made = [" ".join([*(word() for _ in range(20)), f"{word()}.{word()}@{word()}.org", *(word() for _ in range(20))]) for _ in range(400)]
+    tagger, span = personal_data.train(made), "tessan.rinate at sentia dot org"
+    before, after = " ".join(word() for _ in range(60)), " ".join(word() for _ in range(40))
+    for place in range(150, 150 + personal_data.WINDOW):
+        text = f"{before[:place]} {span} {after}"
+        ((_, added),) = personal_data.all_spans(tagger, [text])
+        assert [text[a:b] for _, a, b in added] == [span], place
