@@ -8,12 +8,30 @@ helper's code with the task instead.
 
 from __future__ import annotations
 
+import pickle
 import sys
+from collections.abc import Callable
+from typing import Any
 
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_by_value(module_name: str) -> None:
     module = sys.modules[module_name]
     if module_name not in cloudpickle.list_registry_pickle_by_value():
         cloudpickle.register_pickle_by_value(module)
+
+
+def broadcast_by_value(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast an object with the code of its class; the function returned gives it inside tasks.
+
+    A plain broadcast names the class only, which fails on workers where the
+    package is not installed. Call the function once in each task.
+    """
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def unpacked() -> Any:
+        return pickle.loads(packed.value)
+
+    return unpacked
