@@ -24,6 +24,8 @@ from strata.sources.parquet import read_table
 BITMAP_BITS = 15
 #: Levels of the tree that one array of slots is reduced by, so that it has 2**12 slots.
 LEVELS = 12
+#: Parts into which the rows of a group are dealt where they meet what holds for the whole group.
+PARTS = 64
 
 
 def digest(*parts: Column) -> Column:
@@ -43,50 +45,52 @@ def leaf_digest(columns: Iterable[Column]) -> Column:
 
 
 def add_slots(rows: DataFrame) -> DataFrame:
-    """Add ``slot``: how many different ids (``id``, a long) of the row's ``tree`` are below its own."""
+    """Add ``slot``, how many different ids (``id``, a long) of the row's ``tree`` are below its own, and ``size``, how many there are."""
     placed = rows.withColumns({"bucket": F.shiftright("id", BITMAP_BITS), "place": F.col("id").bitwiseAND((1 << BITMAP_BITS) - 1)})
     bitmaps = placed.groupBy("tree", "bucket").agg(F.bitmap_construct_agg("place").alias("ids"))
     before = Window.partitionBy("tree").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bitmaps = bitmaps.withColumn("before", F.coalesce(F.sum(F.bitmap_count("ids")).over(before), F.lit(0)))
+    held = F.sum(F.bitmap_count("ids"))
+    bitmaps = bitmaps.withColumns({"before": F.coalesce(held.over(before), F.lit(0)), "size": held.over(Window.partitionBy("tree"))})
     byte = F.conv(F.hex(F.expr("substring(ids, int(place div 8) + 1, 1)")), 16, 10).cast("int")
     below = F.bit_count(byte.bitwiseAND(F.expr("shiftleft(1, int(place % 8)) - 1")))
     slot = F.col("before") + F.bitmap_count(F.expr("substring(ids, 1, int(place div 8))")) + below
-    return placed.join(bitmaps, ["tree", "bucket"]).select(*rows.columns, slot.alias("slot"))
+    return placed.join(bitmaps, ["tree", "bucket"]).select(*rows.columns, slot.alias("slot"), "size")
 
 
 def reduce_slots(nodes: pa.Table) -> pa.Table:
     """Fold one array of slots by up to LEVELS levels: each slot's siblings on the way, and the node that is left.
 
-    ``height`` is how many levels the whole tree still has. A node without a
-    sibling is hashed alone.
+    ``size`` is the number of slots in the whole tree, which tells how many
+    levels there still are. A node without a sibling is hashed alone.
     """
     places = [slot % (1 << LEVELS) for slot in nodes["slot"].to_pylist()]
     row, siblings = dict(zip(places, nodes["node"].to_pylist())), [[] for _ in places]
-    for level in range(min(LEVELS, nodes["height"][0].as_py())):
+    for level in range(min(LEVELS, (nodes["size"][0].as_py() - 1).bit_length())):
         for place, found in zip(places, siblings):
             found.append(row.get(place >> level ^ 1, ""))
         row = {at // 2: sha256((row[at] + row.get(at + 1, "")).encode()).hexdigest() for at in row if at % 2 == 0}
-    kept = nodes.select(["tree", "slot", "id"])
+    kept = nodes.select(["tree", "slot", "size", "id"])
     return kept.append_column("siblings", pa.array(siblings, pa.list_(pa.string()))).append_column("top", pa.array([row[0]] * len(places), pa.string()))
 
 
 def merkle_tree(leaves: DataFrame) -> DataFrame:
-    """``tree``, ``slot``, ``id``, ``siblings`` and ``root`` for each leaf (``tree``, ``slot`` from 0 without gaps, ``id``, ``node``).
+    """``tree``, ``slot``, ``id``, ``siblings`` and ``root`` for each leaf (``tree``, ``slot``, ``size``, ``id``, ``node``).
 
+    Slots count from 0 to ``size`` of their tree without gaps.
     ``siblings`` are the digests that lie beside the way from a leaf to the
     root, one for each level, and empty where a node has none.
     """
-    size = F.max("slot") + 1
-    heights = leaves.groupBy("tree").agg(F.when(size > 1, F.length(F.bin(size - 1))).otherwise(0).alias("height")).checkpoint()
-    tallest = heights.agg(F.max("height")).first()[0] or 0
+    largest = leaves.agg(F.max("size")).first()[0] or 1
     array, steps = F.shiftright("slot", LEVELS), []
-    for done in range(0, max(1, tallest), LEVELS):
-        nodes = leaves.join(heights, "tree").withColumns({"height": F.greatest(F.col("height") - done, F.lit(0)), "array": array})
-        steps.append(nodes.groupBy("tree", "array").applyInArrow(
-            lambda slots: reduce_slots(slots), "tree string, slot long, id long, siblings array<string>, top string"))
+    while not steps or largest > 1:
+        steps.append(leaves.withColumn("array", array).groupBy("tree", "array").applyInArrow(
+            lambda slots: reduce_slots(slots), "tree string, slot long, size long, id long, siblings array<string>, top string"))
         # one row for each array of slots
-        leaves = steps[-1].select("tree", array.alias("slot"), F.lit(None).cast("long").alias("id"), F.col("top").alias("node")).distinct()
-        leaves = leaves.checkpoint()
+        leaves = steps[-1].select(
+            "tree", array.alias("slot"), (F.shiftright(F.col("size") - 1, LEVELS) + 1).alias("size"), F.lit(None).cast("long").alias("id"),
+            F.col("top").alias("node"),
+        ).distinct().checkpoint()
+        largest = (largest - 1 >> LEVELS) + 1
     found = steps.pop().withColumnRenamed("top", "root")
     while steps:
         above = found.select("tree", F.col("slot").alias("array"), F.col("siblings").alias("more"), "root")
@@ -113,17 +117,19 @@ def add_proofs(df: DataFrame, group: str, key: str, leaf: str = "leaf") -> DataF
     rows = df.select(named.alias("tree"), F.col(key).cast("long").alias("id"), F.col(leaf).alias("node")).where("id is not null")
     leaves = add_slots(rows.groupBy("tree", "id").agg(F.min("node").alias("node"))).checkpoint()
     proofs = merkle_tree(leaves).withColumnRenamed("root", "subroot")
-    # one row for each group
     groups = merkle_tree_of_groups(proofs.select("tree", "subroot").distinct())
-    proofs = proofs.join(groups, "tree").select(F.col("tree").alias("__tree"), F.col("id").alias("__id"), *PROOF)
+    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    part = F.pmod("slot", F.lit(PARTS)).cast("int")
+    proofs = proofs.withColumn("part", part).join(groups, ["tree", "part"]).select(F.col("tree").alias("__tree"), F.col("id").alias("__id"), *PROOF)
     return df.join(proofs, (named == F.col("__tree")) & (F.col(key) == F.col("__id")), "left").drop("__tree", "__id")
 
 
 def merkle_tree_of_groups(subroots: DataFrame) -> DataFrame:
     """``tree``, ``group_slot``, ``group_siblings`` and ``root`` for each group's ``subroot``."""
     slot = (F.row_number().over(Window.orderBy("tree")) - 1).cast("long")
-    placed = subroots.withColumn("slot", slot).checkpoint()
-    top = merkle_tree(placed.select(F.lit("").alias("tree"), "slot", F.lit(None).cast("long").alias("id"), F.col("subroot").alias("node")))
+    placed = subroots.withColumn("slot", slot).checkpoint()  # one row for each group
+    top = merkle_tree(placed.select(
+        F.lit("").alias("tree"), "slot", F.lit(placed.count()).cast("long").alias("size"), F.lit(None).cast("long").alias("id"), F.col("subroot").alias("node")))
     top = top.select("slot", F.col("siblings").alias("group_siblings"), "root")
     return placed.join(top, "slot").select("tree", F.col("slot").alias("group_slot"), "group_siblings", "root")
 
