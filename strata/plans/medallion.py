@@ -1,8 +1,8 @@
 """The whole flow: configuration -> bronze -> silver -> gold, with run logs.
 
 Each stage reads its inputs from tables and replaces or appends its outputs,
-so a stopped run is resumed by running again: landing files already in
-bronze are skipped by path, and silver and gold are rebuilt in full.
+so a stopped run is resumed by running again: landing files that the ledger
+knows are skipped, and silver and gold are rebuilt in full.
 Failures are written to the error log and a ``FAILED`` run-log row, then
 re-raised, which stops the stages after it.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from strata.functions.dates import parse_date
 from strata.functions.text import truncate_text
 from strata.operators import audit
 from strata.operators import cleaning as c
 from strata.operators import metrics as m
 from strata.operators import rules as r
+from strata.plans.ledger import BRONZE, STARTED, FileLedger
 from strata.sources.csv import add_audit_columns, file_headers, is_hidden, normalize_path, read_group, read_hidden
 from strata.sources.tables import TableStore
 
@@ -170,28 +172,23 @@ def sync_rules(store: TableStore, source: DataFrame) -> DataFrame:
 
 # -- bronze -------------------------------------------------------------------
 
-def loaded_paths(store: TableStore, target: FeedTarget) -> DataFrame | None:
-    if not store.exists(target.bronze_schema, target.bronze_table):
-        return None
-    return store.read(target.bronze_schema, target.bronze_table).select(F.col("ctrl_filepath").alias("recorded_path")).distinct()
-
-
 def ingest_bronze(store: TableStore, target: FeedTarget, manifest: DataFrame, types: dict[str, DataType] | None = None,
                   skip_loaded: bool = True) -> int:
     """Append the landing files of ``manifest`` to the feed's bronze table.
 
     ``manifest`` has ``path`` (where to read), ``recorded_path`` (the path
-    kept as lineage) and ``loaded_at`` (load time text). Files already in
-    bronze are skipped by path unless ``skip_loaded`` is false. Files are
+    kept as lineage) and ``loaded_at`` (load time text). Files that the ledger
+    has as loaded are skipped unless ``skip_loaded`` is false. Files are
     appended in load-time order, in windows of ``FILES_PER_WINDOW``, so the
     driver never holds more paths than that; neighbouring files with the same
     header go in one job. Columns first seen in a later file are added to the
     table; a type change fails the load. Returns the number of files loaded.
     """
-    spark = store.spark
+    spark, ledger = store.spark, FileLedger(store, target.bronze_schema, target.bronze_table)
     todo = manifest.select("path", "recorded_path", "loaded_at")
-    done = loaded_paths(store, target) if skip_loaded else None
-    if done is not None:
+    ledger.settle()
+    if skip_loaded:
+        done = ledger.files(BRONZE).withColumnRenamed("ctrl_filepath", "recorded_path")
         todo = todo.join(done, "recorded_path", "left_anti").select(todo.columns)
     todo, loaded, last = todo.checkpoint(eager=True), 0, None
     order = F.struct("loaded_at", "recorded_path")
@@ -201,8 +198,11 @@ def ingest_bronze(store: TableStore, target: FeedTarget, manifest: DataFrame, ty
         files = file_headers(window).join(window, "path").orderBy("loaded_at", "recorded_path").collect()
         if not files:
             return loaded
+        taken = spark.createDataFrame([(f["recorded_path"], f["loaded_at"]) for f in files], "ctrl_filepath string, ctrl_timestamp string")
+        ledger.note(taken, STARTED)
         for header, group in groupby(files, key=lambda f: list(f["header"])):
             append_files(store, target, header, [(f["path"], f["recorded_path"], f["loaded_at"]) for f in group], types or {})
+        ledger.note(taken, BRONZE)
         loaded, last = loaded + len(files), (files[-1]["loaded_at"], files[-1]["recorded_path"])
 
 
@@ -336,30 +336,39 @@ def upsert_silver(store: TableStore, target: FeedTarget, increment: DataFrame) -
 
     The increment is cleaned on its own; rows equal (NULL-safe, lineage
     ignored) to a row already in silver are dropped, the rest are appended
-    with their own lineage, so silver stays equal to a full rebuild. Rejected
-    rows of the increment go to the quarantine table, unless it has them from
-    an earlier merge. Merging the same increment twice adds nothing to either.
+    with their own lineage. Rejected rows go to the quarantine table likewise:
+    those that fail a key format unless an equal row is there, those that lack
+    a value unless they are there from an earlier merge. So both tables stay
+    equal to a full rebuild, as long as increments come in the order of their
+    load times. Merging an increment twice adds nothing.
     """
     spec = CLEANERS[target.cleaner](target)
     fresh, rejected = c.split_clean(increment, spec, materialize=lambda d: d.checkpoint(eager=True))
     values = [x for x in fresh.columns if x not in c.LINEAGE]
-    existing = store.read(target.silver_schema, target.silver_table).select(*values)
-    # Silver rows equal to an increment row: a semi join whose build side is
-    # the increment, so silver is streamed past it instead of being shuffled.
-    incoming = fresh.select(*values)
-    on_old = [existing[v].eqNullSafe(incoming[v]) for v in values]
-    seen = existing.join(incoming, on_old, "left_semi").checkpoint(eager=True)
-    on_new = [fresh[v].eqNullSafe(seen[v]) for v in values]
-    added = fresh.join(seen, on_new, "left_anti").checkpoint(eager=True)
-    store.append_evolve(added, target.silver_schema, target.silver_table)
-    if store.exists(QUARANTINE_SCHEMA, target.table):
-        known = store.read(QUARANTINE_SCHEMA, target.table)
-        same = [rejected[x].eqNullSafe(known[x]) for x in rejected.columns if x in known.columns]
-        rejected = rejected.join(known, same, "left_anti").checkpoint(eager=True)
-    store.append_evolve(rejected, QUARANTINE_SCHEMA, target.table)
+    store.append_evolve(not_in(fresh, store, target.silver_schema, target.silver_table, values), target.silver_schema, target.silver_table)
+    lacking = F.exists("reasons", lambda reason: reason.startswith("null:"))
+    added = not_in(rejected.where(lacking), store, QUARANTINE_SCHEMA, target.table, rejected.columns).unionByName(
+        not_in(rejected.where(~lacking), store, QUARANTINE_SCHEMA, target.table, values, c.date_columns(fresh)))
+    store.append_evolve(added, QUARANTINE_SCHEMA, target.table)
     return store.read(target.silver_schema, target.silver_table)
 
 
+def not_in(rows: DataFrame, store: TableStore, schema: str, table: str, columns: list[str], dates: Sequence[str] = ()) -> DataFrame:
+    """Those rows that equal no row of a table in ``columns``; texts in ``dates`` are compared as the dates that they mean.
+
+    The table's matching rows are found first, by a semi join whose build side
+    is the new rows, so the table is streamed past them instead of being shuffled.
+    """
+    if not store.exists(schema, table):
+        return rows
+    stored = store.read(schema, table)
+    known = c.parse_dates(stored.select(*[x if x in stored.columns else F.lit(None).alias(x) for x in columns]), list(dates))
+    compared = rows.withColumns({f"__{x}": parse_date(x, rows.schema[x].dataType) if x in dates else F.col(x) for x in columns})
+    seen = known.join(compared, [known[x].eqNullSafe(compared[f"__{x}"]) for x in columns], "left_semi").checkpoint(eager=True)
+    left = compared.join(seen, [compared[f"__{x}"].eqNullSafe(seen[x]) for x in columns], "left_anti")
+    return left.select(*rows.columns).checkpoint(eager=True)
+
+
 def quarantine_feed(store: TableStore, feed: DataFrame, spec: c.CleaningSpec) -> DataFrame:
     """Write the rows that silver rejects to the feed's quarantine table and return that.
 
