@@ -103,6 +103,18 @@ def new_vs_returning_monthly(sales: DataFrame) -> DataFrame:
     )
 
 
+def store_channel_share(sales: DataFrame) -> DataFrame:
+    """Revenue per store, quarter and normalised channel, and its share of the store's revenue in that quarter.
+
+    Returns count as negative revenue; the share is NULL where the store's total is 0.
+    """
+    d = dated(sales).withColumns({"channel": normalize_label("channel"), "quarter": F.quarter("order_date")})
+    sums = d.groupBy("store_id", "year", "quarter", "channel").agg(exact_sum("revenue").alias("_rev"))
+    total = F.sum("_rev").over(Window.partitionBy("store_id", "year", "quarter")).cast("double")
+    share = F.when(total != 0, F.col("_rev").cast("double") / total)
+    return sums.select("store_id", "year", "quarter", "channel", money(F.col("_rev")).alias("revenue"), share.alias("share"))
+
+
 def channel_mix_monthly(sales: DataFrame) -> DataFrame:
     """Orders and revenue per normalised channel and month."""
     d = dated(sales).withColumn("channel", normalize_label("channel"))

@@ -157,6 +157,21 @@ def config_pivot(rules: DataFrame, keys: tuple[str, ...] = ALLOWED_KEYS) -> Data
     return wide.select("SourceName", "TableName", *[F.col(k).cast("string").alias(k) for k in keys])
 
 
+def target_conflicts(rules: DataFrame) -> DataFrame:
+    """Configured tables that write to a table which another target writes to as well, over both layers together.
+
+    The catalog ignores letter case. ``n_writers`` is how many targets name the table.
+    """
+    wide = config_pivot(rules)
+    targets = F.array(*[
+        F.struct(F.lit(layer).alias("layer"), F.lower(F.concat(f"{layer}_target_schema", F.lit("."), f"{layer}_table_name")).alias("target"))
+        for layer in ("bronze", "silver")
+    ])
+    named = wide.select("SourceName", "TableName", F.inline(targets)).where("target is not null")
+    shared = named.groupBy("target").agg(F.count("*").alias("n_writers")).where("n_writers > 1")
+    return named.join(shared, "target").select("SourceName", "TableName", "layer", "target", "n_writers")
+
+
 def bronze_targets(rules: DataFrame) -> DataFrame:
     """Each table's bronze schema, table name and the two joined by a dot."""
     picked = rules.where(F.col("KeyName").isin("bronze_target_schema", "bronze_table_name"))

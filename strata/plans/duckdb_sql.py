@@ -665,3 +665,79 @@ BY_QUERY.update({
     "run_info_parse": RUN_INFO_PARSE,
     "table_freshness": TABLE_FRESHNESS,
 })
+
+_VERSION = "customer_name, email, segment, city, country, signup_date"
+
+CUSTOMER_HISTORY = f"""
+WITH daily AS (
+  SELECT * FROM (SELECT * REPLACE ({_parse('signup_date')} AS signup_date), CAST(left(ctrl_timestamp, 10) AS DATE) AS day
+                 FROM customer_feed WHERE COLUMNS(*) IS NOT NULL AND regexp_full_match(customer_id, 'C[0-9]{{6}}'))
+  QUALIFY row_number() OVER (PARTITION BY customer_id, day
+    ORDER BY customer_name DESC, email DESC, segment DESC, city DESC, country DESC, signup_date DESC NULLS LAST) = 1
+), starts AS (
+  SELECT * FROM (SELECT *, lag(row({_VERSION})) OVER along AS before, row_number() OVER along AS n FROM daily
+                 WINDOW along AS (PARTITION BY customer_id ORDER BY day))
+  WHERE n = 1 OR before IS DISTINCT FROM row({_VERSION})
+)
+SELECT customer_id, {_VERSION}, day AS valid_from, lead(day) OVER along AS valid_to, lead(day) OVER along IS NULL AS is_current
+FROM starts WINDOW along AS (PARTITION BY customer_id ORDER BY day)
+"""
+
+TERRITORY_REVENUE = f"""
+WITH history AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) = 1 AS is_first FROM ({CUSTOMER_HISTORY})
+)
+SELECT CAST(year(order_date) AS INTEGER) AS year, country, CAST(round(sum(CAST(revenue AS DECIMAL(18,2))), 2) AS DOUBLE) AS revenue,
+       count(DISTINCT order_id) AS n_orders, count(DISTINCT s.customer_id) AS n_customers
+FROM ({SILVER_SALES}) s LEFT JOIN history h ON s.customer_id = h.customer_id
+  AND (is_first OR order_date >= valid_from) AND (valid_to IS NULL OR order_date < valid_to)
+WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+_ORDER_VALUES = "customer_id, product_id, store_id, order_date, quantity, unit_price, revenue"
+
+CURRENT_ORDERS = f"""
+WITH silver AS ({SILVER_SALES}),
+versions AS (SELECT order_id, {_ORDER_VALUES}, min(ctrl_timestamp) AS since FROM silver GROUP BY ALL),
+sums AS (SELECT order_id, sum(CAST(revenue AS DECIMAL(18,2))) AS total FROM silver GROUP BY 1)
+SELECT order_id, {_ORDER_VALUES}, versions, CAST(total - CAST(revenue AS DECIMAL(18,2)) AS DOUBLE) AS excess_revenue
+FROM (SELECT *, count(*) OVER (PARTITION BY order_id) AS versions FROM versions
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY since DESC, customer_id DESC, product_id DESC, store_id DESC,
+        order_date DESC NULLS LAST, quantity DESC, unit_price DESC, revenue DESC) = 1) JOIN sums USING (order_id)
+"""
+
+STORE_CHANNEL_SHARE = f"""
+SELECT store_id, year, quarter, channel, CAST(r AS DOUBLE) AS revenue, CAST(r AS DOUBLE) / nullif(CAST(sum(r) OVER (PARTITION BY store_id, year, quarter) AS DOUBLE), 0) AS share
+FROM (SELECT store_id, CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter,
+        coalesce(lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')), 'unknown') AS channel, sum(CAST(revenue AS DECIMAL(18,2))) AS r
+      FROM ({SILVER_SALES}) WHERE order_date IS NOT NULL GROUP BY ALL)
+"""
+
+PRODUCT_AFFINITY_PAIRS = """
+WITH baskets AS (
+  SELECT DISTINCT order_id, product_id FROM order_line_feed
+  WHERE regexp_full_match(order_id, '0RD[0-9]{8}') AND regexp_full_match(product_id, 'P[0-9]{4}')
+), total AS (SELECT count(DISTINCT order_id) AS n FROM baskets), single AS (SELECT product_id, count(*) AS k FROM baskets GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders, count(*)::DOUBLE / any_value(n) AS support,
+       count(*)::DOUBLE * any_value(n) / (any_value(x.k) * any_value(y.k)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  JOIN single x ON x.product_id = a.product_id JOIN single y ON y.product_id = b.product_id, total
+GROUP BY 1, 2 HAVING count(*) * 1000 > any_value(n)
+"""
+
+CONFIG_TARGET_CONFLICTS = f"""
+WITH named AS (
+  SELECT SourceName, TableName, 'bronze' AS layer, lower(bronze_target_schema || '.' || bronze_table_name) AS target FROM ({CONFIG_PIVOT})
+  UNION ALL SELECT SourceName, TableName, 'silver', lower(silver_target_schema || '.' || silver_table_name) FROM ({CONFIG_PIVOT})
+)
+SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY target) AS n_writers FROM named WHERE target IS NOT NULL) WHERE n_writers > 1
+"""
+
+BY_QUERY.update({
+    "customer_history": CUSTOMER_HISTORY,
+    "territory_revenue": TERRITORY_REVENUE,
+    "current_orders": CURRENT_ORDERS,
+    "store_channel_share": STORE_CHANNEL_SHARE,
+    "product_affinity_pairs": PRODUCT_AFFINITY_PAIRS,
+    "config_target_conflicts": CONFIG_TARGET_CONFLICTS,
+})

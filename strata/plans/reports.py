@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import utc_timestamp
 from strata.operators import analytics as a
 from strata.operators import audit
+from strata.operators import baskets, history
 from strata.operators import cleaning as c
 from strata.operators import metrics as m
 from strata.operators import profiling as p
@@ -221,3 +222,24 @@ def quarantine_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     month = F.to_date(F.concat(F.substring("ctrl_timestamp", 1, 7), F.lit("-01")))
     per = rejected.select(month.alias("load_month"), F.explode("reasons").alias("reason"))
     return per.groupBy("load_month", "reason").agg(F.count("*").alias("rows"))
+
+
+def territory_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue by the country in which the customer was at the time of the order."""
+    versions = history.customer_history(read_table(spark, source_dir, "customer_feed"))
+    return history.territory_revenue(silver_sales(spark, source_dir), versions)
+
+
+def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per order, and the revenue that silver counts too much for it."""
+    return history.current_orders(silver_sales(spark, source_dir))
+
+
+def store_channel_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each store's quarterly revenue by sales channel."""
+    return a.store_channel_share(silver_sales(spark, source_dir))
+
+
+def product_affinity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that more than one in a thousand orders hold together."""
+    return baskets.product_affinity(read_table(spark, source_dir, "order_line_feed"))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "order_feed", "customer_feed", "product_feed", "store_feed", "calendar_feed",
-    "config_docs", "config_rules", "run_log",
+    "config_docs", "config_rules", "run_log", "order_line_feed",
 )
 
 
