@@ -48,12 +48,13 @@ def parse_dates(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.withColumns({c: parse_date(c, df.schema[c].dataType) for c in cols})
 
 
-def drop_duplicates(df: DataFrame, lineage: tuple[str, ...] = LINEAGE, carry: tuple[str, ...] = ()) -> DataFrame:
+def drop_duplicates(df: DataFrame, lineage: tuple[str, ...] = LINEAGE, carry: tuple[str, ...] = (), copies: str | None = None) -> DataFrame:
     """One row per group of rows equal in every non-lineage column.
 
     NULL equals NULL. The kept row takes the lineage of the earliest load
     (smallest ``ctrl_timestamp``, then ``ctrl_filepath``). ``carry`` columns
     are excluded from the comparison and taken from that same earliest copy.
+    ``copies`` names a column to add with the number of rows of each group.
 
     Runs as one hash aggregate: partial aggregation collapses copies inside
     each map task before the shuffle, so heavily repeated rows cost little.
@@ -63,10 +64,12 @@ def drop_duplicates(df: DataFrame, lineage: tuple[str, ...] = LINEAGE, carry: tu
     ignored = set(lineage) | set(carry)
     keys = [c for c in df.columns if c not in ignored]
     picked = present + extra + [c for c in carry if c in df.columns]
+    counted = [F.count("*").alias(copies)] if copies else []
     if not picked:
-        return df.dropDuplicates()
-    out = df.groupBy(*keys).agg(F.min(F.struct(*picked)).alias("_first"))
-    return out.select(*[F.col(f"_first.{c}").alias(c) if c in picked else F.col(c) for c in df.columns])
+        return df.groupBy(*keys).agg(*counted) if counted else df.dropDuplicates()
+    out = df.groupBy(*keys).agg(F.min(F.struct(*picked)).alias("_first"), *counted)
+    named = [F.col(f"_first.{c}").alias(c) if c in picked else F.col(c) for c in df.columns]
+    return out.select(*named, *([copies] if copies else []))
 
 
 def validate_primary_key(df: DataFrame, column: str, pattern: str | None) -> DataFrame:
@@ -108,6 +111,10 @@ def _reasons(checks: list[tuple[Column, str]]) -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for failed, reason in checks])))
 
 
+#: In the rows that ``split_clean`` materializes: how many equal rows each stands for.
+COPIES = "__copies"
+
+
 def split_clean(df: DataFrame, spec: CleaningSpec, materialize=None) -> tuple[DataFrame, DataFrame]:
     """Clean ``df`` by ``spec``; return ``(silver, rejected)``.
 
@@ -116,7 +123,8 @@ def split_clean(df: DataFrame, spec: CleaningSpec, materialize=None) -> tuple[Da
     ``key:<col>`` for each key that fails its format after de-duplication.
     Removed repeats are in neither frame. ``materialize`` (for example
     ``lambda d: d.checkpoint()``) is applied to the de-duplicated rows that
-    both outputs share, so the de-duplication runs once when both are written.
+    both outputs share, so the de-duplication runs once when both are written;
+    they have ``reasons`` and the number of COPIES as well.
     """
     required = list(spec.required) if spec.required is not None else list(df.columns)
     dates = date_columns(df) if spec.dates is None else [c for c in spec.dates if c in df.columns]
@@ -128,7 +136,7 @@ def split_clean(df: DataFrame, spec: CleaningSpec, materialize=None) -> tuple[Da
     raw_names = {c: f"__raw_{c}" for c in dates}
     with_raw = passed.withColumns({raw: F.col(c) for c, raw in raw_names.items()})
     parsed = with_raw.withColumns({c: parse_date(c, df.schema[c].dataType) for c in dates})
-    deduped = drop_duplicates(parsed, lineage=spec.lineage, carry=tuple(raw_names.values()))
+    deduped = drop_duplicates(parsed, lineage=spec.lineage, carry=tuple(raw_names.values()), copies=COPIES)
     key_reasons = _reasons([(~full_match(c, p), f"key:{c}") for c, p in spec.keys])
     checked = deduped.withColumn("reasons", key_reasons)
     if materialize is not None:

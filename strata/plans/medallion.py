@@ -9,13 +9,14 @@ re-raised, which stops the stages after it.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -94,6 +95,7 @@ CLEANERS: dict[str, Callable[[FeedTarget], c.CleaningSpec]] = {
     "transform_products": _all_columns_spec,
     "transform_stores": _all_columns_spec,
     "transform_calendar": _all_columns_spec,
+    "transform_order_lines": _all_columns_spec,
 }
 
 
@@ -120,7 +122,8 @@ def log_failure(store: TableStore, run: audit.RunContext, stage: str, exc: Excep
 
     frame = traceback.extract_tb(exc.__traceback__)[-1] if exc.__traceback__ else None
     err = spark.createDataFrame([(type(exc).__name__, str(exc))], "error_type string, message string")
-    rows = audit.error_rows(err, run, stage, F.col("error_type"), F.col("message")).withColumns({
+    context = json.dumps(info, separators=(",", ":")) if info else None
+    rows = audit.error_rows(err, run, stage, F.col("error_type"), F.col("message"), extra_ctx=context).withColumns({
         "traceback": trace(exc), "cause_traceback": trace(exc.__cause__), "context_traceback": trace(exc.__context__),
         "file": F.lit(frame.filename if frame else None).cast("string"),
         "line": F.lit(str(frame.lineno) if frame else None).cast("string"),
@@ -223,25 +226,60 @@ def append_files(store: TableStore, target: FeedTarget, header: list[str], files
         store.append_evolve(bronze.drop("recorded_path", "loaded_at"), target.bronze_schema, target.bronze_table)
 
 
-def log_skipped(store: TableStore, run: audit.RunContext, target: FeedTarget, reason: str) -> None:
+def log_skipped(store: TableStore, run: audit.RunContext, target: FeedTarget, reason: str, status: str = audit.SUCCESS) -> None:
     """Note in the run log that a configured table was left out, and why."""
-    log_runs(store, audit.single_run_row(store.spark, run, audit.SUCCESS, info={"table": target.table, "skipped": reason}))
+    log_runs(store, audit.single_run_row(store.spark, run, status, info={"table": target.table, "skipped": reason}))
 
 
 # -- silver -------------------------------------------------------------------
 
+class RefreshError(RuntimeError):
+    """A silver table could not be refreshed; its cause is the original error."""
+
+
+def split_and_write(store: TableStore, feed: DataFrame, spec: c.CleaningSpec, silver: tuple[str, str] | None = None) -> dict:
+    """Clean a feed, replace its quarantine table and, if named, its silver table; returns the number of rows on each way.
+
+    Rows are counted while they are read and written, repeats where they are
+    removed, so nothing is read again for it. The counts have to add up. A
+    stage that runs again after a lost executor can count rows twice; only
+    where the sum is wrong, the tables are counted anew. If rows are really
+    missing, this fails.
+    """
+    read, split, kept, bad = (Observation() for _ in range(4))
+    repeats, shared = F.coalesce(F.sum(F.col(c.COPIES) - 1), F.lit(0)), []
+    rows, good = F.count(F.lit(1)).alias("rows"), F.count_if(F.size("reasons") == 0)
+
+    def materialize(checked: DataFrame) -> DataFrame:
+        shared.append(checked.observe(split, repeats.alias("repeats"), good.alias("good")).checkpoint(eager=True))
+        return shared[0]
+
+    clean, rejected = c.split_clean(feed.observe(read, rows), spec, materialize)
+    if silver:
+        store.overwrite(clean.observe(kept, rows), *silver, keep_columns=True)
+    store.overwrite(rejected.observe(bad, rows), QUARANTINE_SCHEMA, spec.name)
+    counts = {"records_before": read.get["rows"], "records_after": kept.get["rows"] if silver else split.get["good"],
+              "quarantined": bad.get["rows"], "duplicates": split.get["repeats"]}
+    if not balanced(counts):
+        counts = {"records_before": feed.count(), "records_after": store.read(*silver).count() if silver else clean.count(),
+                  "quarantined": store.read(QUARANTINE_SCHEMA, spec.name).count(), "duplicates": shared[0].agg(repeats).first()[0]}
+        if not balanced(counts):
+            raise ValueError(f"rows of {spec.name} are missing or too many: {counts}")
+    return counts
+
+
+def balanced(counts: dict) -> bool:
+    return counts["records_before"] == counts["records_after"] + counts["quarantined"] + counts["duplicates"]
+
+
 def refine_table(store: TableStore, target: FeedTarget) -> dict:
     """Rebuild one silver table from bronze and replace its quarantine rows."""
-    spec = CLEANERS[target.cleaner](target)
-    bronze = store.read(target.bronze_schema, target.bronze_table)
-    silver, rejected = c.split_clean(bronze, spec, materialize=lambda d: d.checkpoint(eager=True))
-    store.overwrite(silver, target.silver_schema, target.silver_table, keep_columns=True)
-    store.overwrite(rejected, QUARANTINE_SCHEMA, target.table)
-    before = bronze.count()
-    after = store.read(target.silver_schema, target.silver_table).count()
-    quarantined = store.read(QUARANTINE_SCHEMA, target.table).count()
-    return {"table_name": target.table, "records_before": before, "records_after": after,
-            "quarantined": quarantined, "duplicates": before - after - quarantined}
+    try:
+        spec = CLEANERS[target.cleaner](target)
+        bronze = store.read(target.bronze_schema, target.bronze_table)
+        return {"table_name": target.table, **split_and_write(store, bronze, spec, (target.silver_schema, target.silver_table))}
+    except Exception as exc:
+        raise RefreshError(f"silver table of {target.table} was not refreshed: {exc}") from exc
 
 
 REFINE_SCHEMA = "table_name string, records_before bigint, records_after bigint, quarantined bigint, duplicates bigint"
@@ -254,12 +292,12 @@ def refine_silver(store: TableStore, targets: list[FeedTarget], run: audit.RunCo
     for target in targets:
         if not target.silver_schema or not target.silver_table or target.cleaner not in CLEANERS:
             reason = "no silver table is configured" if target.cleaner in CLEANERS else f"unknown cleaner {target.cleaner}"
-            log_skipped(store, run, target, reason)
+            log_skipped(store, run, target, reason, audit.SUCCESS if target.cleaner in CLEANERS else audit.FAILED)
             continue
         try:
             res = refine_table(store, target)
         except Exception as exc:
-            log_failure(store, run, f"silver_{target.table}", exc, info={"table": target.table})
+            log_failure(store, run, f"processing_{target.table}", exc, info={"table": target.table})
             raise
         results.append(res)
         counts = spark.createDataFrame([res], REFINE_SCHEMA).withColumn("end_time", F.current_timestamp())
@@ -374,14 +412,10 @@ def quarantine_feed(store: TableStore, feed: DataFrame, spec: c.CleaningSpec) ->
 
     How many rows were only removed as repeats is logged apart, as ``duplicates``.
     """
-    silver, rejected = c.split_clean(feed, spec, materialize=lambda d: d.checkpoint(eager=True))
-    store.overwrite(rejected, QUARANTINE_SCHEMA, spec.name)
-    written = store.read(QUARANTINE_SCHEMA, spec.name)
-    before, kept, quarantined = feed.count(), silver.count(), written.count()
+    counts = split_and_write(store, feed, spec)
     run = new_run(store.spark, "quarantine", "dev")
-    log_runs(store, audit.single_run_row(store.spark, run, audit.SUCCESS, records_processed=quarantined, info={
-        "table": spec.name, "records_before": before, "quarantined": quarantined, "duplicates": before - kept - quarantined}))
-    return written
+    log_runs(store, audit.single_run_row(store.spark, run, audit.SUCCESS, info={"table": spec.name, **counts}, records_processed=counts["quarantined"]))
+    return store.read(QUARANTINE_SCHEMA, spec.name)
 
 
 def sync_snapshot(store: TableStore, schema: str, table: str, snapshot: DataFrame, key: str,

@@ -24,7 +24,7 @@ def test_failed_refresh_is_logged_and_stops(spark, scratch):
         md.refine_silver(store, [broken, later], run)
     errors = store.read(md.LOG_SCHEMA, md.ERROR_LOG).collect()
     runs = store.read(md.LOG_SCHEMA, md.RUN_LOG).collect()
-    assert [(e.stage, e.run_id) for e in errors] == [("silver_items", run.run_id)]
+    assert [(e.stage, e.run_id) for e in errors] == [("processing_items", run.run_id)]
     assert errors[0].traceback and errors[0].error_type
     assert [(r.status, r.run_id) for r in runs] == [("FAILED", run.run_id)]
     assert not store.exists("refined", "later")
