@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 import sys
+import types
 from collections.abc import Callable
 from typing import Any
 
@@ -35,3 +36,18 @@ def broadcast_by_value(spark: SparkSession, value: Any) -> Callable[[], Any]:
         return pickle.loads(packed.value)
 
     return unpacked
+
+
+def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
+    """A value that is made once and kept for the life of a Python worker.
+
+    Modules shipped by value are new in every task, so their own variables do
+    not last; this one holds models and what they remember between tasks.
+    """
+    kept = sys.modules.setdefault("strata_kept_by_worker", types.ModuleType("strata_kept_by_worker")).__dict__
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
+ship_by_value(__name__)
