@@ -40,6 +40,8 @@ MISSED = 1e-6
 SMALL_BUCKET = 40
 #: Counters for how common shingles are.
 COUNTERS = 1 << 20
+#: Rows of a few numbers that are kept in one partition.
+ROWS_PER_PART = 200_000
 #: Texts with one shingle that are compared in one task.
 POSTINGS = 1_000
 PIECE_BYTES = 400_000
@@ -102,7 +104,11 @@ def signatures(values: np.ndarray, counts: np.ndarray, slots: int) -> np.ndarray
 
 
 def band_count(threshold: float) -> int:
-    return min(250 // ROWS, math.ceil(math.log(MISSED) / math.log(1 - threshold**ROWS)))
+    """So many bands that the promise above holds; too low a threshold would need too many."""
+    bands = math.ceil(math.log(MISSED) / math.log(1 - threshold**ROWS))
+    if bands * ROWS > 250:
+        raise ValueError(f"a threshold of {threshold} takes {bands} bands; 0.76 is the lowest that 250 slots allow")
+    return bands
 
 
 def add_signatures(df: DataFrame, text: str, size: int, threshold: float) -> DataFrame:
@@ -225,21 +231,29 @@ def connected(links: DataFrame) -> DataFrame:
     id to its smallest neighbour, until nothing changes; no neighbourhood is
     ever gathered in one place.
     """
-    edges, state = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root")).distinct(), None
+    edges, state, neighbours = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root")), None, Window.partitionBy("id")
     while True:
-        both = edges.union(edges.select("root", "id"))
-        lowest = both.groupBy("id").agg(F.least(F.min("root"), F.col("id")).alias("low"))
-        edges = both.join(lowest, "id").where("root > id").select(F.col("root").alias("id"), F.col("low").alias("root")).distinct()
-        lowest = edges.groupBy("id").agg(F.min("root").alias("low"))
-        edges = edges.join(lowest, "id").select(F.explode(F.array(
+        both = edges.union(edges.select("root", "id")).withColumn("low", F.least(F.min("root").over(neighbours), F.col("id")))
+        edges = both.where("root > id").select(F.col("root").alias("id"), F.col("low").alias("root"))
+        edges = edges.withColumn("low", F.min("root").over(neighbours)).select(F.explode(F.array(
             F.struct("id", F.col("low").alias("root")), F.struct(F.col("root").alias("id"), F.col("low").alias("root")),
-        )).alias("edge")).select("edge.*").where("id > root").distinct().checkpoint()
+        )).alias("edge")).select("edge.*").where("id > root").distinct()
+        edges = stored(edges)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first()
         if now == state:
             return edges
         state = now
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """A checkpoint of rows of a few numbers each, in as few partitions as their number asks for.
+
+    Each partition leaves files of its own in every shuffle that follows.
+    """
+    df = df.checkpoint()
+    return df.coalesce(df.count() // ROWS_PER_PART + 1)
+
+
 def near_duplicate_groups(
     df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3, percent: int = 85
 ) -> DataFrame:
@@ -258,9 +272,9 @@ def near_duplicate_groups(
     copies = copies.checkpoint()
     members = copies.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(sizes, "bucket").checkpoint()
+    members = stored(members.join(sizes, "bucket"))
     scores = members.groupBy("id").agg(F.sum("size").alias("score"))
-    members = members.join(scores, "id").checkpoint()
+    members = stored(members.join(scores, "id"))
     sets = add_shingle_sets(texts.join(scores.select("id"), "id", "left_semi").dropDuplicates(["id"]), "text", size).drop("text").checkpoint()
 
     def stars(rows: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -270,13 +284,13 @@ def near_duplicate_groups(
         return found.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
 
     alone = members.withColumn("root", F.col("id"))
-    links = confirmed(stars(alone, alone), sets, percent).checkpoint()
+    links = stored(confirmed(stars(alone, alone), sets, percent))
     small = True
     while True:
         roots = connected(links)
         grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        grouped = grouped.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
+        grouped = stored(grouped.join(mixed.select("bucket"), "bucket", "left_semi"))
         large = grouped.where(F.col("size") > SMALL_BUCKET)
         # further hubs come from outside the group that the bucket's first hub is in
         first = large.groupBy("bucket").agg(F.max_by("root", F.struct("score", F.negative("id"))).alias("main"))
@@ -285,15 +299,15 @@ def near_duplicate_groups(
             one = grouped.where(F.col("size") <= SMALL_BUCKET).select("bucket", F.col("id").alias("a"), F.col("root").alias("one"))
             other = one.select("bucket", F.col("a").alias("b"), F.col("one").alias("other"))
             pairs = pairs.union(one.join(other, "bucket").where("a < b and one <> other").select("a", "b").distinct())
-        more = confirmed(pairs, sets, percent).checkpoint()  # each joins two groups, so this ends
+        more = stored(confirmed(pairs, sets, percent))  # each joins two groups, so this ends
         if more.isEmpty():
             break
-        links, small = links.union(more).checkpoint(), False
-    apart = large.select("id", "root").distinct().checkpoint()
+        links, small = stored(links.union(more)), False
+    apart = stored(large.select("id", "root").distinct())
     if not apart.isEmpty():
         members = roots.groupBy("root").agg((F.count("*") + 1).alias("members"))
         apart = apart.join(members, "root", "left").fillna(1, "members").join(sets, "id").checkpoint()
-        more = confirmed(rare_shingle_pairs(apart, percent), sets, percent).checkpoint()
+        more = stored(confirmed(rare_shingle_pairs(apart, percent), sets, percent))
         roots = roots if more.isEmpty() else connected(links.union(more))
     groups = copies.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
         "set_high", "set_low", F.coalesce("root", "first").alias("group"),
