@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
-from strata.functions.shipping import ship_by_value
+from strata.functions.shipping import kept_by_worker, ship_by_value
 from strata.llm.columns import add_columns, lists, texts_of
 from strata.sources.parquet import read_table
 
-#: Words and fragments remembered in a task.
-REMEMBERED = 100_000
+#: Words, and fragments, remembered before the older ones are forgotten.
+REMEMBERED = 150_000
 
 
 class FragmentEncoder:
@@ -50,8 +51,27 @@ class FragmentEncoder:
             raise ValueError(f"{tokenizer_file} has tokens with white space inside")
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.letters, self.written = self.plain_letters()
         self.fragments: dict[tuple[str, bool], list[int]] = {}
-        self.words: dict[str, np.ndarray] = {}
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def rewritten(self, text: str) -> list[str]:
+        """The words of a text as the vocabulary writes them."""
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
+
+    def plain_letters(self) -> tuple[re.Pattern[str], dict[int, str]]:
+        """A pattern for words that are rewritten letter by letter and stay whole, and how each letter is written.
+
+        This holds for Latin letters whose lower case is one letter. It is tried out on
+        all of them together; where it fails, no word matches.
+        """
+        letters = [c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1 and len(self.rewritten(c)) == 1]
+        written = {ord(c): self.rewritten(c)[0] for c in letters}
+        whole = "".join(letters)
+        if self.rewritten(whole + whole[::-1]) != ["".join(written[ord(c)] for c in whole + whole[::-1])]:
+            letters = []
+        return re.compile(f"[{''.join(letters)}]+" if letters else r"(?!)"), written
 
     def fragment(self, text: str, ends: bool) -> list[int]:
         ids = self.fragments.get((text, ends))
@@ -64,29 +84,40 @@ class FragmentEncoder:
     def word(self, text: str) -> list[int]:
         """The ids of a stretch without spaces, which may still hold special strings and several words."""
         ids: list[int] = []
+        if self.letters.fullmatch(text):
+            self.pieces(text.translate(self.written), ids)
+            return ids
         for part in self.at_special.split(text) if self.at_special else [text]:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                for word, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part)):
-                    start = 0
-                    for cut in range(1, len(word)):
-                        if (word[cut - 1], word[cut]) not in self.joined:
-                            ids += self.fragment(word[start:cut], False)
-                            start = cut
-                    ids += self.fragment(word[start:], True)
+                for word in self.rewritten(part):
+                    self.pieces(word, ids)
         return ids
 
+    def pieces(self, word: str, ids: list[int]) -> None:
+        """Add the ids of one rewritten word, cut at the pairs that no token holds."""
+        start = 0
+        if not self.joined.issuperset(zip(word, word[1:])):
+            for cut in range(1, len(word)):
+                if (word[cut - 1], word[cut]) not in self.joined:
+                    ids += self.fragment(word[start:cut], False)
+                    start = cut
+        ids += self.fragment(word[start:], True)
+
     def encode(self, text: str) -> np.ndarray:
-        known, found = self.words, []
+        known, older, found = self.words, self.older, []
         for word in text.replace("\n", " ").split(" "):
             if word:
                 ids = known.get(word)
                 if ids is None:
-                    ids = np.array(self.word(word), np.int32).tobytes()
+                    ids = older.get(word)
+                    if ids is None:
+                        ids = array("i", self.word(word)).tobytes()
                     if len(word) <= 64:
-                        if len(known) >= REMEMBERED:
-                            known.clear()
+                        if len(known) >= REMEMBERED:  # words not used since the last time go
+                            self.older = older = known
+                            self.words = known = {}
                         known[word] = ids
                 found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
@@ -100,7 +131,7 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """
 
     def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
-        encoder = FragmentEncoder(tokenizer_file)
+        encoder = kept_by_worker(f"encoder of {tokenizer_file}", lambda: FragmentEncoder(tokenizer_file))
 
         def make(piece: pa.RecordBatch) -> list[pa.Array]:
             ids = [encoder.encode(t) for t in texts_of(piece, text)]
@@ -115,7 +146,7 @@ def add_round_trip(df: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     """Add ``token_ids`` as :func:`encode` does, and ``decoded``, the text read back from them."""
 
     def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
-        encoder = FragmentEncoder(tokenizer_file)
+        encoder = kept_by_worker(f"encoder of {tokenizer_file}", lambda: FragmentEncoder(tokenizer_file))
 
         def make(piece: pa.RecordBatch) -> list[pa.Array]:
             ids = [encoder.encode(t) for t in texts_of(piece, text)]
