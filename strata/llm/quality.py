@@ -144,7 +144,7 @@ def keeps(rules: list[Rule]) -> Column:
     listed = None
     for rule in rules:
         fired = F.expr(" and ".join(f"({FEATURES[name]}) {sign} {bound!r}D" for name, sign, bound in rule))
-        listed = (listed or F).when(fired, False)
+        listed = F.when(fired, False) if listed is None else listed.when(fired, False)
     return F.lit(True) if listed is None else listed.otherwise(True)
 
 
