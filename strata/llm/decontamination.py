@@ -10,16 +10,16 @@ in the documents the matching rows lie.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 
-from strata.functions.shipping import ship_by_value
+from strata.functions.shipping import broadcast_by_value, ship_by_value
 from strata.llm.columns import add_columns, lists
 from strata.llm.words import Words, lower_case
 from strata.sources.parquet import read_table
@@ -165,8 +165,8 @@ class Phrases:
         return words.counts(), words.text[hit], hit - words.bounds[words.text[hit]], found
 
 
-def phrase_passes(items: DataFrame) -> Iterator[Broadcast]:
-    """The phrases of all items, in passes of bounded size, so that no task holds more than one pass.
+def phrase_passes(items: DataFrame) -> Iterator[Callable[[], Phrases]]:
+    """The phrases of all items, in passes of bounded size; each is read inside tasks by calling it.
 
     ``items`` has ``item_id`` and ``text``. Items without an id or words are never found.
     """
@@ -174,7 +174,7 @@ def phrase_passes(items: DataFrame) -> Iterator[Broadcast]:
     passes = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS + 1
     for number in range(passes):
         chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number) if passes > 1 else items
-        yield items.sparkSession.sparkContext.broadcast(Phrases([tuple(row) for row in chosen.collect()]))
+        yield broadcast_by_value(items.sparkSession, Phrases([tuple(row) for row in chosen.collect()]))
 
 
 def add_matches(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
@@ -186,18 +186,23 @@ def add_matches(df: DataFrame, items: DataFrame, text: str = "text") -> DataFram
         StructField("n_words", LongType()), StructField("hit_words", ArrayType(IntegerType())),
         StructField("item_ids", ArrayType(LongType())),
     ]
-    for number, phrases in enumerate(phrase_passes(items)):
+    for number, unread in enumerate(phrase_passes(items)):
 
-        def make(piece: pa.RecordBatch, phrases: Broadcast = phrases) -> list[pa.Array]:
-            n_words, hit_text, hit_word, found = phrases.value.search(piece.column(piece.schema.get_field_index(text)))
-            return [
-                pa.array(n_words, pa.int64()),
-                lists(hit_word.astype(np.int32), np.bincount(hit_text, minlength=piece.num_rows)),
-                lists(found[:, 1], np.bincount(found[:, 0], minlength=piece.num_rows)),
-            ]
+        def start(unread: Callable[[], Phrases] = unread) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+            phrases = unread()
+
+            def make(piece: pa.RecordBatch) -> list[pa.Array]:
+                n_words, hit_text, hit_word, found = phrases.search(piece.column(piece.schema.get_field_index(text)))
+                return [
+                    pa.array(n_words, pa.int64()),
+                    lists(hit_word.astype(np.int32), np.bincount(hit_text, minlength=piece.num_rows)),
+                    lists(found[:, 1], np.bincount(found[:, 0], minlength=piece.num_rows)),
+                ]
+
+            return make
 
         earlier = {f.name: f"__{f.name}_{number}" for f in fields[1:]} if number else {}
-        df = add_columns(df.withColumnsRenamed(earlier), text, fields, lambda make=make: make, SHARD_BYTES)
+        df = add_columns(df.withColumnsRenamed(earlier), text, fields, start, SHARD_BYTES)
         for name, old in earlier.items():
             df = df.withColumn(name, F.array_sort(F.array_union(name, old))).drop(old)
     return df
@@ -215,20 +220,23 @@ def without_words(text: str, hit: np.ndarray) -> str:
 
 
 def remove_matches(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """Cut all words inside any phrase out of the texts. All rows stay, in their old columns."""
-    for phrases in phrase_passes(items):
-
-        def make(piece: pa.RecordBatch, phrases: Broadcast = phrases) -> list[pa.Array]:
-            texts = piece.column(piece.schema.get_field_index(text))
-            _, hit_text, hit_word, _ = phrases.value.search(texts)
-            out, bounds = texts.to_pylist(), np.searchsorted(hit_text, np.arange(len(texts) + 1))
-            for at in np.unique(hit_text):
-                out[at] = without_words(out[at], hit_word[bounds[at]:bounds[at + 1]])
-            return [pa.array(out, pa.string())]
-
-        found = add_columns(df, text, [StructField("__clean", StringType())], lambda make=make: make, SHARD_BYTES)
-        df = found.withColumn(text, F.col("__clean")).drop("__clean")
-    return df
+    """Cut all words inside any phrase out of the texts. All rows stay, in their old columns; a NULL text stays NULL.
+
+    Phrases are looked for in the original texts, however many passes that takes, and cut out once.
+    """
+    columns = {name: f"__column_{at}" for at, name in enumerate(df.columns)}  # so that no name clashes
+    found = add_matches(df.withColumnsRenamed(columns), items, columns[text])
+
+    def make(piece: pa.RecordBatch) -> list[pa.Array]:
+        texts = piece.column(piece.schema.get_field_index(columns[text]))
+        hits = piece.column(piece.schema.get_field_index("hit_words"))
+        cut = texts.to_pylist()
+        for at in np.flatnonzero(pc.list_value_length(hits).to_numpy(zero_copy_only=False)):
+            cut[at] = without_words(cut[at], hits[int(at)].values.to_numpy())
+        return [pa.array(cut, pa.string())]
+
+    kept = add_columns(found.select(*columns.values(), "hit_words"), columns[text], [StructField("__clean", StringType())], lambda: make, SHARD_BYTES)
+    return kept.select(*[F.col("__clean" if name == text else at).alias(name) for name, at in columns.items()])
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ an edge, and runs of one tag over the whole text become spans.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from strata.functions.shipping import ship_by_value
+from strata.functions.shipping import broadcast_by_value, ship_by_value
 from strata.llm.columns import add_columns, texts_of
 from strata.sources.parquet import read_table
 
@@ -27,7 +27,7 @@ KINDS = ["email", "ip", "card", "phone"]
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 NUMBERS = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -299,9 +299,16 @@ def tagged_spans(text: str, tags: np.ndarray) -> Iterator[Span]:
 
 
 def trained_on(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
-    """A tagger from at most ``sample`` documents with a digit or an @, chosen by the hash of their text."""
-    likely = docs.select("text").where(F.length("text") <= LONGEST).where(F.col("text").rlike("@|[0-9]{2}"))
-    return train([row.text for row in likely.orderBy(F.xxhash64("text"), "text").limit(sample).collect()])
+    """A tagger from at most ``sample`` different texts with two digits or an @, chosen by their hash.
+
+    The hashes are chosen first, so that only these texts reach the driver.
+    """
+    likely = docs.select("text", F.xxhash64("text").alias("hash")).where(F.length("text") <= LONGEST).where(F.col("text").rlike("@|[0-9]{2}"))
+    chosen = [row.hash for row in likely.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    if not chosen:
+        return None
+    texts = likely.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash")
+    return train([row.text for row in texts.collect()])
 
 
 def all_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
@@ -320,15 +327,20 @@ def add_personal_data(df: DataFrame, tagger: Tagger | None, text: str = "text")
     Spans are (kind, start, end) in code points, by kind and place. NULL and
     empty texts have none; existing columns of these names are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(tagger)
+    unread = broadcast_by_value(df.sparkSession, tagger)
     span = StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    def make(piece: pa.RecordBatch) -> list[pa.Array]:
-        both = zip(*all_spans(shared.value, texts_of(piece, text)))
-        return [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in rows], arrow) for rows in both]
+    def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
+        mine = unread()
+
+        def make(piece: pa.RecordBatch) -> list[pa.Array]:
+            both = zip(*all_spans(mine, texts_of(piece, text)))
+            return [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in rows], arrow) for rows in both]
 
-    return add_columns(df, text, [StructField("base_spans", ArrayType(span)), StructField("added_spans", ArrayType(span))], lambda: make)
+        return make
+
+    return add_columns(df, text, [StructField("base_spans", ArrayType(span)), StructField("added_spans", ArrayType(span))], start)
 
 
 def masked(text: str, spans: list[Span]) -> str:
@@ -343,14 +355,19 @@ def masked(text: str, spans: list[Span]) -> str:
 
 def mask_personal_data(df: DataFrame, tagger: Tagger | None, text: str = "text") -> DataFrame:
     """Mask all personal data in the texts. All rows stay, in their old columns; a NULL text stays NULL."""
-    shared = df.sparkSession.sparkContext.broadcast(tagger)
+    unread = broadcast_by_value(df.sparkSession, tagger)
+
+    def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
+        mine = unread()
+
+        def make(piece: pa.RecordBatch) -> list[pa.Array]:
+            values = piece.column(piece.schema.get_field_index(text)).to_pylist()
+            found = all_spans(mine, [v or "" for v in values])
+            return [pa.array([v and masked(v, base + added) for v, (base, added) in zip(values, found)], pa.string())]
 
-    def make(piece: pa.RecordBatch) -> list[pa.Array]:
-        values = piece.column(piece.schema.get_field_index(text)).to_pylist()
-        found = all_spans(shared.value, [v or "" for v in values])
-        return [pa.array([v and masked(v, base + added) for v, (base, added) in zip(values, found)], pa.string())]
+        return make
 
-    out = add_columns(df, text, [StructField("__masked", StringType())], lambda: make)
+    out = add_columns(df, text, [StructField("__masked", StringType())], start)
     return out.withColumn(text, F.col("__masked")).drop("__masked")
 
 

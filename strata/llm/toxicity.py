@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from strata.functions.shipping import ship_by_value
+from strata.functions.shipping import broadcast_by_value, ship_by_value
 from strata.llm.columns import add_columns
 from strata.llm.decontamination import word_table
 from strata.llm.words import Words, mix
@@ -251,14 +251,18 @@ def trained_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Netw
     return train(found["text"].tolist(), found["toxic"].to_numpy())
 
 
-def add_toxicity(df: DataFrame, network: Network, text: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1, over all windows of each whole text; an existing column of this name is replaced."""
-    shared = df.sparkSession.sparkContext.broadcast(network)
+def add_toxicity(df: DataFrame, network: Network, text: str = "text", name: str = "score") -> DataFrame:
+    """Add a score from 0 to 1 over all windows of each whole text, as column ``name``, which it replaces if it exists.
+
+    NULL and empty texts score as texts without words do. All rows stay, repeated ones too.
+    """
+    unread = broadcast_by_value(df.sparkSession, network)
 
     def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
-        return lambda piece: [pa.array(shared.value.scores(piece.column(piece.schema.get_field_index(text))), pa.float64())]
+        mine = unread()
+        return lambda piece: [pa.array(mine.scores(piece.column(piece.schema.get_field_index(text))), pa.float64())]
 
-    return add_columns(df, text, [StructField("score", DoubleType())], start, PIECE_BYTES)
+    return add_columns(df, text, [StructField(name, DoubleType())], start, PIECE_BYTES)
 
 
 def held_out(key: Column) -> Column:

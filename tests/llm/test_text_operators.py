@@ -325,3 +325,61 @@ def test_personal_data_is_found_whole_at_every_place_in_a_window():
         text = f"{before[:place]} {span} {after}"
         ((_, added),) = personal_data.all_spans(tagger, [text])
         assert [text[a:b] for _, a, b in added] == [span], place
+
+
+def test_two_kinds_of_junk_give_two_rules(spark):
+    plain = " ".join(f"word{n}" for n in range(60))
+    made = [(plain, 1)] * 80 + [(f"{plain} {'#$% ' * 40}", 0)] * 40 + [(plain.upper(), 0)] * 40
+    docs = spark.createDataFrame([(at, f"{text} n{at}") for at, (text, _) in enumerate(made)], "doc_id long, text string")
+    labels = spark.createDataFrame([(at, good) for at, (_, good) in enumerate(made)], "doc_id long, quality int")
+    rules = quality.learned_rules(docs, labels)
+    assert len(rules) >= 2
+    stated = quality.add_statistics(docs)
+    kept = {r.doc_id: r.kept for r in stated.select("doc_id", quality.keeps(rules).alias("kept")).collect()}
+    features = stated.select("doc_id", *[quality.F.expr(f"double({sql})").alias(name) for name, sql in quality.FEATURES.items()]).collect()
+    for row in features:  # a plain loop over the ordered list
+        fired = any(all(row[n] >= bound if sign == ">=" else row[n] <= bound for n, sign, bound in rule) for rule in rules)
+        assert kept[row.doc_id] == (not fired)
+    assert [kept[at] for at in range(len(made))] == [good == 1 for _, good in made]
+
+
+def test_cutting_is_the_same_in_one_pass_and_in_several(spark, monkeypatch):
+    words = [f"w{n}" for n in range(20)]
+    items = spark.createDataFrame([(1, " ".join(words[:12])), (2, " ".join(words[8:]))], "item_id long, text string")
+    made = [f"before {' '.join(words)} after", "clean text", None, ""]
+    docs = spark.createDataFrame([(t, "x") for t in made], "text string, hit_words string")
+    once = sorted(decontamination.remove_matches(docs, items).collect(), key=str)
+    monkeypatch.setattr(decontamination, "PASS_CHARS", 20)
+    assert sorted(decontamination.remove_matches(docs, items).collect(), key=str) == once
+    assert {r.text for r in once} == {"before  after", "clean text", None, ""} and once[0].hit_words == "x"
+
+
+def test_a_million_digits_are_searched_quickly():
+    import time
+
+    began = time.process_time()
+    assert not list(personal_data.pattern_spans("7" * 1_000_000))
+    assert time.process_time() - began < 5
+
+
+def test_models_reach_workers_without_the_package(tmp_path):
+    """A session in another folder, without this package on the workers' path, applies all three kinds of models."""
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    code = f"""
+import sys
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+sys.path.insert(0, {root!r})
+from strata.llm import decontamination, personal_data, toxicity
+docs = spark.createDataFrame([(1, "mail a.b@c.example or 192.0.2.1 now"), (2, "nice words")], "doc_id long, text string")
+labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+assert toxicity.add_toxicity(docs, toxicity.trained_on(docs, labels)).count() == 2
+assert "<email>" in personal_data.mask_personal_data(docs, personal_data.trained_on(docs)).orderBy("doc_id").first().text
+assert decontamination.remove_matches(docs, docs.selectExpr("doc_id as item_id", "text")).where("text = ''").count() == 2
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-3000:]
