@@ -4,6 +4,9 @@ Each stage takes (spark, docs, source_dir) and returns a DataFrame. ``run``
 writes what a stage returns as Parquet below the session's checkpoint folder
 and reads it again as the next one's documents, so a lost executor repeats
 part of one stage at most.
+
+Every stage keeps repeated rows apart, leaves columns alone whatever their
+names, and takes an empty table. A NULL text counts as empty and stays NULL.
 """
 
 from __future__ import annotations
@@ -20,14 +23,19 @@ from strata.sources.parquet import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the toxicity network, trained on the labelled ones, scores at its limit or higher."""
     labels = read_table(spark, source_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
-    scored = toxicity.add_toxicity(docs, toxicity.trained_on(docs, labels))
-    return scored.where(F.col("score") < toxicity.LIMIT).select(docs.columns)
+    scored = toxicity.add_toxicity(docs, toxicity.trained_on(docs, labels), name="__toxicity")
+    return scored.where(F.col("__toxicity") < toxicity.LIMIT).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates (shingles of five words, 80 percent)."""
-    groups = near_duplicates.near_duplicate_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates (shingles of five words, 80 percent).
+
+    Rows are told apart by their place in the stored table, so repeated rows
+    and different texts under one id are judged each. Texts without words all stay.
+    """
+    placed = docs.withColumn("__row", F.monotonically_increasing_id())
+    groups = near_duplicates.near_duplicate_groups(placed, key="__row", size=5, percent=80)
+    return placed.join(groups.where("__row <> component_id").select("__row"), "__row", "left_anti").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -62,7 +70,10 @@ STAGES = [
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``source_dir``."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    shared = spark.sparkContext.getCheckpointDir()
+    if shared is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
+    folder = f"{shared}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, source_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, source_dir).write.parquet(f"{folder}/{number}")
