@@ -22,15 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField
 
-from strata.functions.shipping import ship_by_value
+from strata.functions.shipping import kept_by_worker, ship_by_value
 from strata.llm.columns import add_columns, lists, texts_of
 from strata.sources.parquet import read_table
 
 MARK = "▁"
 #: Stretches between which no piece reaches: marks with the word after them, and line ends.
 STRETCH = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-#: Stretches and pairs of pieces remembered in a task.
-REMEMBERED = 400_000
+#: Stretches, and pairs of pieces, remembered before the older ones are forgotten.
+REMEMBERED = 250_000
 
 
 class PrefixCounter:
@@ -52,6 +52,7 @@ class PrefixCounter:
         #: The lengths that pieces with these last three characters have, longest first.
         self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in ends.items()}
         self.stretches: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.follows: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -69,7 +70,7 @@ class PrefixCounter:
     def may_follow(self, before: str, piece: str) -> bool:
         known = self.follows.get((before, piece))
         if known is None:
-            if len(self.follows) >= REMEMBERED:
+            if len(self.follows) >= 2 * REMEMBERED:
                 self.follows.clear()
             known = self.follows[before, piece] = self.merge(before + piece) == ([before, piece] if before else [piece])
         return known
@@ -101,14 +102,17 @@ class PrefixCounter:
         """Tokens of the first 0, 1, 2, ... characters of ``text``."""
         if not text:
             return np.zeros(1, np.int32)
-        known, found = self.stretches, []
+        known, older, found = self.stretches, self.older, []
         for stretch in STRETCH.findall(MARK + text.replace(" ", MARK)):
             steps = known.get(stretch)
             if steps is None:
-                steps = self.steps(stretch)
+                steps = older.get(stretch)
+                if steps is None:
+                    steps = self.steps(stretch)
                 if len(stretch) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
+                    if len(known) >= REMEMBERED:  # stretches not used since the last time go
+                        self.older = older = known
+                        self.stretches = known = {}
                     known[stretch] = steps
             found.append(steps)
         counts = np.cumsum(np.frombuffer(b"".join(found), np.int8), dtype=np.int32)
@@ -124,7 +128,7 @@ def add_prefix_tokens(df: DataFrame, model_file: str, text: str = "text") -> Dat
     """
 
     def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
-        counter = PrefixCounter(model_file)
+        counter = kept_by_worker(f"counter of {model_file}", lambda: PrefixCounter(model_file))
 
         def make(piece: pa.RecordBatch) -> list[pa.Array]:
             counts = [counter.counts(t) for t in texts_of(piece, text)]
