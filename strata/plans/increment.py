@@ -34,15 +34,30 @@ def refresh_silver(store: TableStore, target: md.FeedTarget, files: lg.FileLedge
     return count
 
 
+def revenue_parts(sales: DataFrame) -> DataFrame:
+    """Revenue per landing file and month of silver rows."""
+    return m.dated(sales).groupBy("ctrl_filepath", "year", "month").agg(exact_sum("revenue").alias("part"))
+
+
+def summed(parts: DataFrame) -> DataFrame:
+    """Monthly revenue from parts, of which equal ones count once."""
+    return parts.distinct().groupBy("year", "month").agg(money(F.sum("part")).alias("monthly_revenue"))
+
+
+def rebuild_monthly_revenue(store: TableStore, target: md.FeedTarget) -> None:
+    """Work out all parts and their sum anew, where they are kept: silver rows have changed or gone."""
+    if store.exists(md.GOLD_SCHEMA, PARTS):
+        store.overwrite(revenue_parts(store.read(target.silver_schema, target.silver_table)), md.GOLD_SCHEMA, PARTS)
+        store.overwrite(summed(store.read(md.GOLD_SCHEMA, PARTS)), md.GOLD_SCHEMA, MONTHLY_REVENUE)
+
+
 def refresh_monthly_revenue(store: TableStore, target: md.FeedTarget, files: lg.FileLedger) -> DataFrame:
     """Add the parts of the files that are new in silver; returns the months whose revenue changed."""
     spark, new = store.spark, files.open_files(lg.SILVER, lg.GOLD)
     if new.isEmpty():
         return spark.createDataFrame([], CHANGES)
-    sales = m.dated(lg.rows_of(store.read(target.silver_schema, target.silver_table), new))
-    parts = sales.groupBy("ctrl_filepath", "year", "month").agg(exact_sum("revenue").alias("part"))
-    store.append_evolve(parts, md.GOLD_SCHEMA, PARTS)
-    after = store.read(md.GOLD_SCHEMA, PARTS).distinct().groupBy("year", "month").agg(money(F.sum("part")).alias("monthly_revenue"))
+    store.append_evolve(revenue_parts(lg.rows_of(store.read(target.silver_schema, target.silver_table), new)), md.GOLD_SCHEMA, PARTS)
+    after = summed(store.read(md.GOLD_SCHEMA, PARTS))
     if store.exists(md.GOLD_SCHEMA, MONTHLY_REVENUE):
         before = store.read(md.GOLD_SCHEMA, MONTHLY_REVENUE)
     else:
@@ -93,13 +108,15 @@ def reconcile(store: TableStore, target: md.FeedTarget, manifest: DataFrame, typ
     Returns for each landing file its path, load time and ``rows`` in bronze
     afterwards, and the ``outcome``: ``known`` (was in both), ``recorded`` (was
     only in bronze), ``reloaded`` (was only in the ledger) or ``loaded`` (was
-    in neither). This reads the paths of all bronze rows.
+    in neither). Files that were withdrawn stay away and are not returned. This
+    reads the paths of all bronze rows.
     """
     files = lg.FileLedger(store, target.bronze_schema, target.bronze_table)
     held = files.in_bronze().select("ctrl_filepath", F.lit(True).alias("held"))
     listed = files.files(lg.BRONZE).select("ctrl_filepath", F.lit(True).alias("listed"))
     outcome = F.when(F.col("held") & F.col("listed"), "known").when(F.col("held"), "recorded").when(F.col("listed"), "reloaded").otherwise("loaded")
     landed = manifest.withColumnsRenamed({"recorded_path": "ctrl_filepath", "loaded_at": "ctrl_timestamp"})
+    landed = landed.join(files.files(lg.WITHDRAWN).select("ctrl_filepath"), "ctrl_filepath", "left_anti")
     found = landed.join(held, "ctrl_filepath", "left").join(listed, "ctrl_filepath", "left").withColumn("outcome", outcome).checkpoint(eager=True)
     files.note(found.where("outcome = 'recorded'"), lg.BRONZE)
     missing = found.where(F.col("outcome").isin("reloaded", "loaded"))

@@ -18,6 +18,8 @@ LEDGER_SCHEMA = "log"
 LEDGER = "file_ledger"
 COLUMNS = "feed string, ctrl_filepath string, ctrl_timestamp string, stage string"
 STARTED, BRONZE, SILVER, GOLD = "started", "bronze", "silver", "gold"
+#: Noted for files whose rows were taken out again; they still count as loaded.
+WITHDRAWN = "withdrawn"
 
 
 class FileLedger:

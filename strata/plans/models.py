@@ -7,12 +7,13 @@ and a restarted driver can reach.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import models
+from strata.operators import forecast, models
 from strata.plans.silver import silver_customers, silver_sales
 
 
@@ -44,3 +45,18 @@ def lapse_risk_model(spark: SparkSession, source_dir: str, model_dir: str | None
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Behavioural segments of buying customers from clustering recency, frequency and spend."""
     return models.customer_segments(silver_sales(spark, source_dir))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, report_dir: str | None = None,
+                    start: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Expected demand for each product in the half year from ``start`` on, from sales dated before.
+
+    The errors of the forecast and of repeating the year before, against the
+    demand that the sales show for those months, are stored as JSON.
+    """
+    demand = forecast.monthly_demand(silver_sales(spark, source_dir)).checkpoint()
+    expected = forecast.forecast_demand(demand, start).checkpoint()
+    errors = json.dumps({"start": str(start), **forecast.forecast_errors(expected, demand)})
+    target = report_dir or f"{shared_folder(spark)}/forecasts/demand-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(errors,)], "errors string").coalesce(1).write.text(target)
+    return expected

@@ -1,8 +1,12 @@
-"""Lapse risk ranks customers who stop buying above the others; segments cover every buyer."""
+"""Lapse risk ranks customers who stop buying above the others; segments cover every buyer; forecasts beat last year's demand."""
+
+import datetime as dt
+import json
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from strata.operators import forecast
 from strata.plans import gold, models, silver
 from tests.compare import data_dir
 
@@ -25,3 +29,24 @@ def test_every_buyer_has_one_segment(spark):
     buyers = silver.silver_sales(spark, source).where("order_date is not null").select("customer_id").distinct()
     assert segments.count() == buyers.count() == segments.join(buyers, "customer_id").count()
     assert segments.select("segment").distinct().count() == 4
+
+
+def test_forecast_beats_repeating_the_year(spark, scratch):
+    source = data_dir("sf0.01")
+    expected = models.demand_forecast(spark, source, report_dir=f"{scratch}/errors").cache()
+    sold = silver.silver_sales(spark, source).where("order_date between '2023-07-01' and '2024-06-30'").select("product_id").distinct()
+    assert expected.count() == 6 * sold.count() == expected.join(sold, "product_id").select("product_id", "month").distinct().count()
+    assert expected.where("quantity >= 0 and quantity < 1e9").count() == expected.count()
+    errors = json.loads(spark.read.text(f"{scratch}/errors").first()[0])
+    assert errors["forecast"] <= 0.9 * errors["repeated_year"]
+
+
+def test_forecast_uses_nothing_later_and_takes_short_histories(spark):
+    """The demand is made up for the test."""
+    start, month = dt.date(2024, 7, 1), "product_id string, month date, quantity double"
+    rows = [("P1", dt.date(2024, 5, 1), 12.0), ("P2", dt.date(2024, 6, 1), -3.0)]
+    later = [("P1", dt.date(2024, 7, 1), 1e6), ("P3", dt.date(2024, 8, 1), 5.0)]
+    known, all_rows = (forecast.forecast_demand(spark.createDataFrame(r, month), start) for r in (rows, rows + later))
+    assert sorted(known.collect()) == sorted(all_rows.collect()) and known.count() == 12
+    assert known.where("quantity is null or quantity < 0").count() == 0
+    assert forecast.forecast_demand(spark.createDataFrame([], month), start).count() == 0
