@@ -45,14 +45,16 @@ def unlisted_files(spark: SparkSession, root: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    above = len(fs.makeQualified(path).toUri().getPath().rstrip("/"))
-    found = []
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        status = it.next()
-        below = status.getPath().toUri().getPath()[above:].split("/")
-        if status.getLen() == 0 or any(name.startswith((".", "_")) for name in below):
-            found.append(status.getPath().toString())
+    found, folders = [], [(path, False)]
+    while folders:
+        folder, passed_over = folders.pop()
+        for status in fs.listStatus(folder):
+            place = status.getPath()
+            hidden = passed_over or place.getName().startswith((".", "_"))
+            if status.isDirectory():
+                folders.append((place, hidden))
+            elif hidden or status.getLen() == 0:
+                found.append(place.toString())
     return found
 
 

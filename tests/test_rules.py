@@ -1,5 +1,7 @@
 """Configuration documents -> rule rows -> specs, on documents made up for the test."""
 
+import pytest
+import yaml
 from strata.operators import rules as r
 
 GOOD = """
@@ -103,3 +105,15 @@ def test_merge_report_and_guards(spark):
         raise AssertionError("duplicate keys accepted")
     except r.DuplicateKeyError:
         pass
+
+
+def test_few_bytes_of_documents_are_parsed_on_all_cores(spark):
+    docs = spark.createDataFrame([(f"/cfg/{i}.yml", "source: {}") for i in range(50)], "path string, body string").coalesce(1)
+    assert r.parse_documents(docs).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_deep_and_broken_documents_are_read_like_pyyaml():
+    assert r.load_yaml("a: [1, {b: 2024-01-01}]") == yaml.safe_load("a: [1, {b: 2024-01-01}]")
+    for body in ("[" * 100_000, "- " * 100_000, "a: [b\nc: d"):  # made up for the test
+        with pytest.raises((yaml.YAMLError, RecursionError)):
+            r.load_yaml(body)
