@@ -25,24 +25,24 @@ def customers_to_forget(sales: DataFrame, bought_before: str) -> DataFrame:
     return latest.where(F.col("latest") < F.lit(bought_before).cast("date")).select("customer_id")
 
 
-def rows_of_customers(rows: DataFrame, customer: Column, forgotten: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those of forgotten customers and all others, by an id as it should be written.
+def marked(rows: DataFrame, customer: Column, forgotten: DataFrame) -> DataFrame:
+    """The rows with a column ``__forgotten``: whether they belong to a forgotten customer, by an id as it should be written.
 
-    Rows without an id and those of the walk-in account, often a third of all,
-    are never shuffled for it.
+    Rows are shuffled once at most; those without an id and those of the
+    walk-in account, often a third of all, never.
     """
     named = rows.withColumn("__customer", customer)
     known = F.coalesce(F.col("__customer") != WALK_IN, F.lit(False))
-    ids = forgotten.withColumnRenamed("customer_id", "__customer")
-    theirs = named.where(known).join(ids, "__customer", "left_semi").select(*rows.columns)
-    others = named.where(known).join(ids, "__customer", "left_anti").unionByName(named.where(~known)).select(*rows.columns)
-    return theirs, others
+    ids = forgotten.select(F.col("customer_id").alias("__customer"), F.lit(True).alias("__found"))
+    found = named.where(known).join(ids, "__customer", "left").select(*rows.columns, F.coalesce("__found", F.lit(False)).alias("__forgotten"))
+    return found.unionByName(named.where(~known).select(*rows.columns, F.lit(False).alias("__forgotten")))
 
 
 def anonymous(orders: DataFrame) -> DataFrame:
-    """Order rows under the number of the walk-in account and without personal texts; a misspelt id stays misspelt."""
+    """Marked order rows, those of forgotten customers under the number of the walk-in account and without personal texts; a misspelt id stays misspelt."""
     number = F.regexp_replace("customer_id", "[0-9]{6}", WALK_IN[1:])
-    return orders.withColumns({"customer_id": number, **{x: F.lit(None).cast(orders.schema[x].dataType) for x in PERSONAL}})
+    erased = {"customer_id": number, **{x: F.lit(None).cast(orders.schema[x].dataType) for x in PERSONAL}}
+    return orders.withColumns({x: F.when(F.col("__forgotten"), new).otherwise(F.col(x)) for x, new in erased.items()}).drop("__forgotten")
 
 
 def forget_customers(store: TableStore, targets: list[md.FeedTarget], bought_before: str, orders: str = "order_feed",
@@ -67,12 +67,12 @@ def forget_customers(store: TableStore, targets: list[md.FeedTarget], bought_bef
     if count:
         if store.exists(md.LOG_SCHEMA, md.ERROR_LOG):
             errors = store.read(md.LOG_SCHEMA, md.ERROR_LOG)
-            theirs, others = rows_of_customers(errors, F.upper(F.regexp_extract("record", JSON_ID, 1)), forgotten)
-            store.overwrite(others.unionByName(theirs.withColumn("record", F.lit(None).cast("string"))), md.LOG_SCHEMA, md.ERROR_LOG)
-        _, others = rows_of_customers(store.read(people.bronze_schema, people.bronze_table), repaired_id("customer_id"), forgotten)
-        store.overwrite(others, people.bronze_schema, people.bronze_table)
-        theirs, others = rows_of_customers(store.read(sales.bronze_schema, sales.bronze_table), repaired_id("customer_id"), forgotten)
-        store.overwrite(others.unionByName(anonymous(theirs)), sales.bronze_schema, sales.bronze_table)
+            errors = marked(errors, F.upper(F.regexp_extract("record", JSON_ID, 1)), forgotten)
+            store.overwrite(errors.withColumn("record", F.when(~F.col("__forgotten"), F.col("record"))).drop("__forgotten"), md.LOG_SCHEMA, md.ERROR_LOG)
+        customer_rows = marked(store.read(people.bronze_schema, people.bronze_table), repaired_id("customer_id"), forgotten)
+        store.overwrite(customer_rows.where(~F.col("__forgotten")).drop("__forgotten"), people.bronze_schema, people.bronze_table)
+        order_rows = marked(store.read(sales.bronze_schema, sales.bronze_table), repaired_id("customer_id"), forgotten)
+        store.overwrite(anonymous(order_rows), sales.bronze_schema, sales.bronze_table)
         md.refine_table(store, people)
         md.refine_table(store, sales)
     run = md.new_run(store.spark, "erasure", environment)

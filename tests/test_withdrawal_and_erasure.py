@@ -109,3 +109,12 @@ def test_forgotten_customers_leave_every_layer(spark, store):
     assert errors.count() == 3 and errors.where("record ilike '%c000001%'").count() == 0 and errors.where("record is not null").count() == 1
     same(erasure.forget_customers(store, TARGETS, "2024-01-01"), left)
     equals_rebuild(store, left)
+
+
+def test_rows_are_shuffled_once_to_find_forgotten_customers(spark):
+    rows = spark.createDataFrame([("C000001", 1), ("C000002", 2), (erasure.WALK_IN, 3), (None, 4)], "customer_id string, n int")
+    forgotten = spark.createDataFrame([("C000001",)], "customer_id string")
+    found = erasure.marked(rows, F.col("customer_id"), forgotten.hint("merge"))
+    assert sorted((r.n, r["__forgotten"]) for r in found.collect()) == [(1, True), (2, False), (3, False), (4, False)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 1
