@@ -8,6 +8,7 @@ than with a single machine.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -74,16 +75,28 @@ def training_set(sales: DataFrame, customers: DataFrame, years: list[int]) -> Da
     return features.join(buyers, ["customer_id", "year"], "left").fillna(1.0, ["label"])
 
 
+def fitted(examples: DataFrame) -> PipelineModel:
+    """The lapse model for ``examples``, as read back from the checkpoint folder.
+
+    A regression keeps the summary of its training, which refers to the Spark
+    session. Tasks cannot receive such a model once the session has observed
+    metrics; the stored form has no summary.
+    """
+    folder = f"{examples.sparkSession.sparkContext.getCheckpointDir()}/lapse-model-{uuid.uuid4().hex}"
+    lapse_pipeline().fit(examples).save(folder)
+    return PipelineModel.load(folder)
+
+
 def fit_lapse_model(
     sales: DataFrame, customers: DataFrame, train_years: list[int], eval_year: int | None = None
 ) -> tuple[PipelineModel, float | None]:
     """Fit on ``train_years``; AUC on ``eval_year``, one of them, of a model fitted on the years before it."""
     examples, auc = training_set(sales, customers, train_years).checkpoint(), None
     if eval_year is not None:
-        scored = lapse_pipeline().fit(examples.where(F.col("year") < eval_year)).transform(examples.where(F.col("year") == eval_year))
+        scored = fitted(examples.where(F.col("year") < eval_year)).transform(examples.where(F.col("year") == eval_year))
         if scored.select("label").distinct().count() == 2:
             auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    return lapse_pipeline().fit(examples), auc
+    return fitted(examples), auc
 
 
 def score_lapse(model: PipelineModel, sales: DataFrame, customers: DataFrame, year: int) -> DataFrame:

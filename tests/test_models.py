@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from strata.operators import forecast
@@ -23,6 +24,14 @@ def test_lapse_risk_ranks_lapsed_customers_higher(spark, scratch):
     assert spark.read.text(f"{scratch}/model/evaluation").where("value like '%auc%'").count() == 1
 
 
+def test_lapse_risk_after_observed_metrics(spark, scratch):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get == {"n": 3}
+    scores = models.lapse_risk_model(spark, data_dir("sf0.01"), model_dir=f"{scratch}/model")
+    assert scores.count() == scores.where("p_lapse between 0 and 1").count() > 0
+
+
 def test_every_buyer_has_one_segment(spark):
     source = data_dir("sf0.01")
     segments = models.customer_segments(spark, source).cache()
