@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from strata.functions.shipping import ship_by_value
+from strata.functions.shipping import forget_unused, ship_by_value
 
 #: Bytes of text that are worked on at once; one longer text is a piece of its own.
 PIECE_BYTES = 1 << 21
@@ -48,6 +48,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = start()
+        forget_unused()
         for piece in pieces(batches, text, limit):
             yield pa.RecordBatch.from_arrays([*piece.columns, *make(piece)], names=names)
 

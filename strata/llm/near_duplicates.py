@@ -21,7 +21,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,13 +146,14 @@ def add_shingle_sets(df: DataFrame, text: str, size: int) -> DataFrame:
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sets share at least ``percent`` percent of their union."""
 
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for one, other in zip(left, right):
-            shared = len(np.intersect1d(np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64), assume_unique=True))
-            out.append(100 * shared >= percent * ((len(one) + len(other)) // 8 - shared))
-        return pd.Series(out, dtype=bool)
+        for one, other in zip(left, right):  # read in place, as sets of long texts are large
+            one, other = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
+            shared = len(np.intersect1d(one, other, assume_unique=True))
+            out.append(100 * shared >= percent * (len(one) + len(other) - shared))
+        return pa.array(out, pa.bool_())
 
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))

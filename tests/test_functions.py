@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import date_format_category, parse_date, utc_date, utc_timestamp
 from strata.functions.keys import full_match
 from strata.functions.money import exact_sum, money, round_ratio
+from strata.functions.shipping import forget_unused, kept_by_worker
 from strata.functions.text import base_name, normalize_label, truncate_text
 
 DATES = [
@@ -115,3 +116,11 @@ def test_utc_conversions_ignore_session_zone(spark):
         assert r.s == 1704069000
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_workers_forget_what_tasks_no_longer_ask_for():
+    first = kept_by_worker("list of the test", list)
+    forget_unused(60)
+    assert kept_by_worker("list of the test", list) is first
+    forget_unused(-1)
+    assert kept_by_worker("list of the test", list) is not first
