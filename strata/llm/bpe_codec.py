@@ -29,6 +29,11 @@ from strata.sources.parquet import read_table
 REMEMBERED = 150_000
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids in four bytes each, which take a fraction of a list's memory."""
+    return array("i", ids).tobytes()
+
+
 class FragmentEncoder:
     """Encodes as the tokenizer file's own library does, fragment by fragment."""
 
@@ -49,10 +54,10 @@ class FragmentEncoder:
             self.joined.update(zip(body, body[1:]))
         if any(c.isspace() for pair in self.joined for c in pair):
             raise ValueError(f"{tokenizer_file} has tokens with white space inside")
-        self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
+        self.special = {t["content"]: packed([t["id"]]) for t in described["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.letters, self.written = self.plain_letters()
-        self.fragments: dict[tuple[str, bool], list[int]] = {}
+        self.fragments: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}  # inside a word, at its end
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -73,37 +78,38 @@ class FragmentEncoder:
             letters = []
         return re.compile(f"[{''.join(letters)}]+" if letters else r"(?!)"), written
 
-    def fragment(self, text: str, ends: bool) -> list[int]:
-        ids = self.fragments.get((text, ends))
+    def fragment(self, text: str, ends: bool) -> bytes:
+        known = self.fragments[ends]
+        ids = known.get(text)
         if ids is None:
-            if len(self.fragments) >= REMEMBERED:
-                self.fragments.clear()
-            ids = self.fragments[text, ends] = [t.id for t in (self.ending if ends else self.inner).tokenize(text)]
+            if len(known) >= REMEMBERED // 2:
+                known.clear()
+            ids = known[text] = packed([t.id for t in (self.ending if ends else self.inner).tokenize(text)])
         return ids
 
-    def word(self, text: str) -> list[int]:
-        """The ids of a stretch without spaces, which may still hold special strings and several words."""
-        ids: list[int] = []
+    def word(self, text: str) -> bytes:
+        """The packed ids of a stretch without spaces, which may still hold special strings and several words."""
+        ids: list[bytes] = []
         if self.letters.fullmatch(text):
             self.pieces(text.translate(self.written), ids)
-            return ids
+            return b"".join(ids)
         for part in self.at_special.split(text) if self.at_special else [text]:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
                 for word in self.rewritten(part):
                     self.pieces(word, ids)
-        return ids
+        return b"".join(ids)
 
-    def pieces(self, word: str, ids: list[int]) -> None:
-        """Add the ids of one rewritten word, cut at the pairs that no token holds."""
+    def pieces(self, word: str, ids: list[bytes]) -> None:
+        """Add the packed ids of one rewritten word, cut at the pairs that no token holds."""
         start = 0
         if not self.joined.issuperset(zip(word, word[1:])):
             for cut in range(1, len(word)):
                 if (word[cut - 1], word[cut]) not in self.joined:
-                    ids += self.fragment(word[start:cut], False)
+                    ids.append(self.fragment(word[start:cut], False))
                     start = cut
-        ids += self.fragment(word[start:], True)
+        ids.append(self.fragment(word[start:], True))
 
     def encode(self, text: str) -> np.ndarray:
         known, older, found = self.words, self.older, []
@@ -113,7 +119,7 @@ class FragmentEncoder:
                 if ids is None:
                     ids = older.get(word)
                     if ids is None:
-                        ids = array("i", self.word(word)).tobytes()
+                        ids = self.word(word)
                     if len(word) <= 64:
                         if len(known) >= REMEMBERED:  # words not used since the last time go
                             self.older = older = known
