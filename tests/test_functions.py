@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.dates import date_format_category, parse_date, utc_date, utc_timestamp
+from strata.functions.dates import date_format_category, format_shape, parse_date, utc_date, utc_timestamp
 from strata.functions.keys import full_match
 from strata.functions.money import exact_sum, money, round_ratio
 from strata.functions.shipping import forget_unused, kept_by_worker
@@ -47,6 +47,11 @@ def test_parse_date_formats_in_order(spark):
     assert not wrong
 
 
+def test_impossible_days_and_months_are_not_tried(spark):
+    texts = spark.createDataFrame([("12/25/2023",), ("31/12/2023",), ("00/01/2023",), ("01/00/2023",), ("32/10/2023",)], "d string")
+    assert [r[0] for r in texts.select(F.col("d").rlike(format_shape("dd/MM/yyyy"))).collect()] == [False, True, False, False, False]
+
+
 def test_parse_date_typed_inputs(spark):
     df = spark.createDataFrame([(dt.date(2023, 1, 2), dt.datetime(2023, 1, 2, 5), 7)], "d date, t timestamp, i int")
     r = df.select(
